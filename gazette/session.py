@@ -8,8 +8,10 @@ without that setting gets a fresh private folder, as tests do.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -59,3 +61,28 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, replacing any earlier one."""
     fs, jpath = _fs(spark, path)
     fs.create(jpath, True).close()
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per Spark application.
+
+    Jobs that run Python on executors (Pandas state functions, the HTTP landing) call
+    this first; it zips the package on the driver and adds it with ``addPyFile``, which
+    Spark distributes to every executor.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="gazette-py-"), "gazette.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)

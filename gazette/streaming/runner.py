@@ -1,0 +1,52 @@
+"""Running a streaming query over a bounded input until it has drained and gone idle."""
+
+from __future__ import annotations
+
+import time
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from gazette import schemas
+
+
+def file_stream(spark: SparkSession, tables_dir: str, table: str, max_files: int | None = None) -> DataFrame:
+    """A table's parquet files read as a stream with the declared schema."""
+    reader = spark.readStream.schema(schemas.struct(table)).option("pathGlobFilter", f"{table}*.parquet")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(tables_dir)
+
+
+def drain(query: StreamingQuery, idle_s: float = 0.0, timeout_s: float = 900.0) -> None:
+    """Run a query until its input is consumed, then until ``idle_s`` more seconds have
+    passed in at least two further (empty) triggers, so processing-time timeouts fire;
+    then stop it. ``processAllAvailable`` cannot be used here: a query with
+    processing-time timeouts keeps running empty batches and never reports idle.
+    """
+    deadline = time.time() + timeout_s
+    consumed_at = None
+    while time.time() < deadline:
+        if query.exception() is not None:
+            break
+        status = query.status
+        last = query.lastProgress
+        if consumed_at is None:
+            if last is not None and not status["isDataAvailable"]:
+                consumed_at = time.time()
+        else:
+            late = [p for p in query.recentProgress if _stamp(p) > consumed_at + idle_s and p["numInputRows"] == 0]
+            if len(late) >= 2:
+                break
+        time.sleep(0.2)
+    err = query.exception()
+    query.stop()
+    if err is not None:
+        raise RuntimeError(f"streaming query failed: {err}")
+    if time.time() >= deadline:
+        raise TimeoutError("streaming query did not drain in time")
+
+
+def _stamp(progress: dict) -> float:
+    return datetime.fromisoformat(progress["timestamp"].replace("Z", "+00:00")).timestamp()

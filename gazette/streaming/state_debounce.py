@@ -1,0 +1,126 @@
+"""Per-key debounce state for ``applyInPandasWithState``.
+
+Bursts are formed on event time: an event joins the open burst when it comes less than
+``quiet`` after the burst's last event. Rows may arrive up to ``lateness`` behind the
+newest event seen so far, so every event older than ``newest - lateness`` is settled:
+nothing can arrive before it any more. Settled events are folded into the open burst
+or close it; only unsettled events are kept with their seq (for deduplication), so the
+state holds one summary plus the last ``lateness`` worth of events, however long a
+burst runs. When no input arrives for ``idle`` of processing time the timeout fires
+and every pending burst is flushed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from gazette.session import ship_package
+
+STATE_SCHEMA = (
+    "newest long, floor long, open_first long, open_last long, open_n long, "
+    "ev_t array<long>, ev_seq array<long>, ev_done array<boolean>"
+)
+OUTPUT_SCHEMA = "channel string, first_at timestamp, last_at timestamp, closed_at timestamp, events long"
+
+
+def _bursts(times: np.ndarray, quiet_us: int, open_burst: tuple | None):
+    """Fold sorted times into (first, last, n) bursts, starting from an open burst."""
+    out = [list(open_burst)] if open_burst else []
+    if len(times):
+        gaps = np.diff(times)
+        breaks = np.flatnonzero(gaps >= quiet_us) + 1
+        segments = np.split(times, breaks)
+        for k, seg in enumerate(segments):
+            first, last, n = int(seg[0]), int(seg[-1]), len(seg)
+            if k == 0 and out and first - out[-1][1] < quiet_us:
+                out[-1][1], out[-1][2] = last, out[-1][2] + n
+            else:
+                out.append([first, last, n])
+    return out
+
+
+def _ts(us: np.ndarray) -> pd.DatetimeIndex:
+    return pd.to_datetime(us, unit="us", utc=True)
+
+
+def _emit(channel: str, closed: list, quiet_us: int) -> pd.DataFrame:
+    first = np.array([b[0] for b in closed], dtype="int64")
+    last = np.array([b[1] for b in closed], dtype="int64")
+    return pd.DataFrame(
+        {
+            "channel": [channel] * len(closed),
+            "first_at": _ts(first),
+            "last_at": _ts(last),
+            "closed_at": _ts(last + quiet_us),
+            "events": np.array([b[2] for b in closed], dtype="int64"),
+        }
+    )
+
+
+def debounce_state(quiet_us: int, lateness_us: int, idle_ms: int):
+    """The state function: rows of (channel, seq, t) in, closed bursts out."""
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        channel = key[0]
+        if state.exists:
+            newest, floor, of, ol, on, ev_t, ev_seq, ev_done = state.get
+            ev_t, ev_seq, ev_done = list(ev_t or []), list(ev_seq or []), list(ev_done or [])
+        else:
+            newest, floor, of, ol, on, ev_t, ev_seq, ev_done = None, None, 0, 0, 0, [], [], []
+        open_burst = (of, ol, on) if on else None
+
+        flushing = state.hasTimedOut
+        if not flushing:
+            seen = set(ev_seq)
+            for pdf in batches:
+                pdf = pdf.drop_duplicates("seq")
+                for s, t in zip(pdf["seq"].tolist(), pdf["t"].tolist()):
+                    if s in seen or (floor is not None and t < floor):
+                        continue
+                    seen.add(s)
+                    ev_t.append(int(t))
+                    ev_seq.append(int(s))
+                    ev_done.append(False)
+                    newest = t if newest is None else max(newest, int(t))
+        if newest is None:
+            return
+        horizon = None if flushing else newest - lateness_us
+        pending = [(t, i) for i, (t, d) in enumerate(zip(ev_t, ev_done)) if not d and (horizon is None or t < horizon)]
+        times = np.array(sorted(t for t, _ in pending), dtype="int64")
+        bursts = _bursts(times, quiet_us, open_burst)
+        if bursts and (horizon is None or horizon >= bursts[-1][1] + quiet_us):
+            closed, open_burst = bursts, None
+        else:
+            closed, open_burst = bursts[:-1], (tuple(bursts[-1]) if bursts else None)
+        for _, i in pending:
+            ev_done[i] = True
+        new_floor = newest - lateness_us
+        floor = new_floor if floor is None else max(floor, new_floor)
+        keep = [i for i, t in enumerate(ev_t) if t >= floor]
+        ev_t, ev_seq, ev_done = [ev_t[i] for i in keep], [ev_seq[i] for i in keep], [ev_done[i] for i in keep]
+        of, ol, on = open_burst if open_burst else (0, 0, 0)
+        state.update((newest, floor, of, ol, on, ev_t, ev_seq, ev_done))
+        if not flushing:
+            state.setTimeoutDuration(idle_ms)
+        if closed:
+            yield _emit(channel, closed, quiet_us)
+
+    return step
+
+
+def debounced(events: DataFrame, quiet_us: int, lateness_us: int, idle_ms: int) -> DataFrame:
+    """Closed bursts of a stream of (channel, seq, received_at) rows, each emitted once."""
+    ship_package(events.sparkSession)
+    rows = events.selectExpr("channel", "seq", "unix_micros(received_at) AS t")
+    return rows.groupBy("channel").applyInPandasWithState(
+        debounce_state(quiet_us, lateness_us, idle_ms),
+        OUTPUT_SCHEMA,
+        STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.ProcessingTimeTimeout,
+    )
