@@ -3,8 +3,10 @@
 ``row_number()`` over an unpartitioned window moves every row to one task. Here the
 rows are range-partitioned on the sort key (Spark samples the bounds, so partitions
 are even however the keys are skewed), sorted within each partition, and numbered
-locally. The running totals of the per-partition counts, one small row per
-partition, are broadcast back to turn local numbers into global ones.
+locally. The staged rows are checkpointed to the shared checkpoint folder, so the
+partition a row landed in is fixed: a second evaluation of the range shuffle could
+sample other bounds. The running totals of the per-partition counts, one small row
+per partition, are then broadcast back to turn local numbers into global ones.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gazette.session import shared_root
+
 _PID, _LOCAL, _BASE = "__pid", "__local", "__base"
 
 
@@ -30,12 +34,15 @@ def number_rows(df: DataFrame, order_by: list, name: str = "n", start=1, within:
     keys = [*(within or []), *_ordering(order_by)]
     # A fixed partition count keeps adaptive execution from coalescing the two reads
     # of the range shuffle differently, which would shift partition ids between them.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    shared_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = (
         df.repartitionByRange(parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("bigint"), 33))
+        .checkpoint(eager=True)
     )
     if within:
         # Rows of one group may span partitions: count per (partition, group) and take
