@@ -57,10 +57,13 @@ def burst_stream(notifications: DataFrame, quiet_us: int = QUIET_US, lateness_us
     return debounced(notifications.select("channel", "seq", "received_at"), quiet_us, lateness_us, idle_ms)
 
 
-def run_debounce(spark: SparkSession, notifications: DataFrame, root: str) -> DataFrame:
-    """Debounce a notification stream into ``<root>/bursts`` until it drains and idles."""
-    q = (
-        burst_stream(notifications)
+def start_debounce(notifications: DataFrame, root: str, idle_ms: int = IDLE_MS):
+    """Start debouncing a notification stream into ``<root>/bursts``; returns the query.
+
+    Restarting with the same ``root`` resumes from the checkpointed burst state.
+    """
+    return (
+        burst_stream(notifications, idle_ms=idle_ms)
         .writeStream.format("parquet")
         .option("path", f"{root}/bursts")
         .option("checkpointLocation", f"{root}/checkpoint")
@@ -68,10 +71,19 @@ def run_debounce(spark: SparkSession, notifications: DataFrame, root: str) -> Da
         .trigger(processingTime=TRIGGER)
         .start()
     )
-    drain(q, idle_s=IDLE_MS / 1000)
+
+
+def read_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts appended so far to ``<root>/bursts``."""
     return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{root}/bursts").withColumn("events", F.col("events").cast("bigint"))
 
 
+def run_debounce(spark: SparkSession, notifications: DataFrame, root: str, idle_ms: int = IDLE_MS) -> DataFrame:
+    """Debounce a notification stream into ``<root>/bursts`` until it drains and idles."""
+    drain(start_debounce(notifications, root, idle_ms), idle_s=idle_ms / 1000)
+    return read_bursts(spark, root)
+
+
 def debounce_stream(spark: SparkSession, tables_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Bursts of the notification stream per channel, state checkpointed across restarts."""
     root = root or job_dir(spark, "debounce_stream")
