@@ -12,20 +12,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_single_json(text: Column) -> Column:
-    """True when the text is exactly one JSON value with optional surrounding white space."""
-    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce((one == 1) & (two == 2) & F.try_parse_json(text).isNotNull(), F.lit(False))
+def json_parts(text: Column) -> list[Column]:
+    """The three ingredients of a strict parse, as columns ``__one``, ``__two``, ``__v0``.
 
+    Keep them in their own projection so the text is parsed once; ``single_json``
+    combines them in the next one.
+    """
+    return [
+        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).alias("__one"),
+        F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).alias("__two"),
+        F.try_parse_json(text).alias("__v0"),
+    ]
 
-def parse_strict(text: Column) -> Column:
-    """VARIANT of a text holding exactly one JSON value, else SQL NULL.
 
-    A JSON ``null`` gives a variant null, which is not SQL NULL. Repeated object keys
-    keep their last value once ``session.use_json_semantics`` has been applied.
-    """
-    return F.when(is_single_json(text), F.try_parse_json(text))
+def single_json(one: Column, two: Column, v0: Column) -> Column:
+    """The parsed VARIANT when the text held exactly one JSON value, else SQL NULL."""
+    return F.when((one == 1) & (two == 2) & v0.isNotNull(), v0)
 
 
 def variant_path(v: Column, path: str) -> Column:
@@ -38,15 +40,14 @@ def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def strict_int(v: Column) -> Column:
+def strict_int_of(kind: Column, v: Column, as_text: Column) -> Column:
     """A 32-bit integer from a JSON integer or from digit text, else NULL.
 
-    Text may carry surrounding white space and one leading + or -; anything else, such
-    as '27.5', '', '1_0' or a Unicode minus, gives NULL, as do numbers with a fraction
-    or exponent and values outside the 32-bit range.
+    ``kind`` is the value's variant type name and ``as_text`` its text, computed in an
+    earlier projection. Text may carry surrounding white space and one leading + or -;
+    anything else, such as '27.5', '', '1_0' or a Unicode minus, gives NULL, as do
+    numbers with a fraction or exponent and values outside the 32-bit range.
     """
-    kind = variant_type(v)
-    as_text = F.try_variant_get(v, "$", "string")
     digits = F.regexp_extract(as_text, r"^\s*([+-]?[0-9]+)\s*$", 1)
     return (
         F.when(kind == "BIGINT", F.try_variant_get(v, "$", "int"))

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gazette.functions.json import encode_object, is_single_json
+from gazette.functions.json import encode_object, json_parts, single_json
 from gazette.functions.text import iso_utc
+from gazette.operators.layout import spread
 from gazette.operators.numbering import number_rows
 
 FIELDS = ["zone_id", "description", "temperature", "forecast_date"]
@@ -134,19 +135,23 @@ def decode_payload(notifications: DataFrame) -> DataFrame:
     ``{"raw": text}`` with the text unchanged.
     """
     rows = notifications.dropDuplicates(["seq"])
-    return rows.select("seq", "channel", "received_at", *decoded(F.col("payload")))
+    return decoded_columns(rows, ["seq", "channel", "received_at"])
 
 
-def decoded(text: Column) -> list[Column]:
-    """(kind, parsed) columns for a received payload text."""
-    valid = is_single_json(text)
+def decoded_columns(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` plus (kind, parsed) of the ``payload`` column, parsing each text once."""
+    staged = spread(rows).select(*keep, "payload", *json_parts(F.col("payload"))).select(
+        *keep, "payload", single_json(F.col("__one"), F.col("__two"), F.col("__v0")).alias("__v")
+    )
+    text = F.col("payload")
+    valid = F.col("__v").isNotNull()
     kind = F.when(text == "", F.lit("empty")).when(valid, F.lit("json")).otherwise(F.lit("raw"))
     parsed = (
         F.when(text == "", F.lit("{}"))
-        .when(valid, F.to_json(F.try_parse_json(text)))
+        .when(valid, F.to_json(F.col("__v")))
         .otherwise(F.to_json(F.struct(text.alias("raw"))))
     )
-    return [kind.alias("kind"), parsed.alias("parsed")]
+    return staged.select(*keep, kind.alias("kind"), parsed.alias("parsed"))
 
 
 def insert_log(changes: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ paths are read from the binary variant rather than by re-parsing text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gazette.functions.json import parse_strict, strict_int, variant_path
+from gazette.functions.json import json_parts, single_json, strict_int_of, variant_path, variant_type
 from gazette.functions.text import code_points, percent_encode
+from gazette.operators.layout import spread
 
 # Reject reasons, in the order they are tested.
 REASONS = ["fetch", "bad_json", "missing_field", "bad_integer", "too_long"]
@@ -31,40 +32,41 @@ def build_requests(zones: DataFrame, url_template: str) -> DataFrame:
     return zones.select("id", "city", url.alias("url"))
 
 
-def parse_fields(body: Column, error: Column) -> tuple[Column, Column, Column]:
-    """(description, temperature, reason) columns for a landed body and transport error."""
-    v = parse_strict(body)
-    temp_v = variant_path(v, TEMP_PATH)
-    desc_v = variant_path(v, DESC_PATH)
-    temp = strict_int(temp_v)
-    desc = F.try_variant_get(desc_v, "$", "string")
-    reason = (
-        F.when(error.isNotNull() | body.isNull(), F.lit("fetch"))
-        .when(v.isNull(), F.lit("bad_json"))
-        .when(temp_v.isNull() | desc_v.isNull(), F.lit("missing_field"))
-        .when(temp.isNull(), F.lit("bad_integer"))
-        .when(F.coalesce(code_points(desc) > DESC_LIMIT, F.lit(False)), F.lit("too_long"))
-    )
-    return desc, temp, reason
-
-
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One row per distinct seq: zone_id, forecast_date, description, temperature, reason.
 
-    Repeated landings of a seq are exact copies, so one is kept. Rejected rows carry
-    the first failing reason and NULL values; a JSON null description is accepted as NULL.
+    Rejected rows carry the first failing reason and NULL values; a JSON null
+    description is accepted as NULL. The body is parsed once per row: each step is
+    its own projection, and Spark keeps an expensive column that later steps use more
+    than once instead of inlining it into every use. Repeated landings of a seq are
+    exact copies, so the narrow parsed rows are deduplicated, never the raw bodies.
     """
-    landed = responses.dropDuplicates(["seq"])
-    desc, temp, reason = parse_fields(F.col("body"), F.col("error"))
-    parsed = landed.select("seq", "zone_id", "forecast_date", desc.alias("description"), temp.alias("temperature"), reason.alias("reason"))
+    keep = ["seq", "zone_id", "forecast_date"]
+    parsed = (
+        spread(responses)
+        .select(*keep, "error", "body", *json_parts(F.col("body")))
+        .select(*keep, "error", "body", single_json(F.col("__one"), F.col("__two"), F.col("__v0")).alias("__v"))
+        .select(*keep, "error", "body", "__v", variant_path(F.col("__v"), TEMP_PATH).alias("__t"), variant_path(F.col("__v"), DESC_PATH).alias("__d"))
+        .select(
+            *keep, "error", "body", "__v", "__t", "__d",
+            variant_type(F.col("__t")).alias("__kind"),
+            F.try_variant_get(F.col("__t"), "$", "string").alias("__text"),
+            F.try_variant_get(F.col("__d"), "$", "string").alias("__desc"),
+        )
+        .select(*keep, "error", "body", "__v", "__t", "__d", "__desc", strict_int_of(F.col("__kind"), F.col("__t"), F.col("__text")).alias("__temp"))
+    )
+    reason = (
+        F.when(F.col("error").isNotNull() | F.col("body").isNull(), F.lit("fetch"))
+        .when(F.col("__v").isNull(), F.lit("bad_json"))
+        .when(F.col("__t").isNull() | F.col("__d").isNull(), F.lit("missing_field"))
+        .when(F.col("__temp").isNull(), F.lit("bad_integer"))
+        .when(F.coalesce(code_points(F.col("__desc")) > DESC_LIMIT, F.lit(False)), F.lit("too_long"))
+    )
     ok = F.col("reason").isNull()
-    return parsed.select(
-        "seq",
-        "zone_id",
-        "forecast_date",
-        F.when(ok, F.col("description")).alias("description"),
-        F.when(ok, F.col("temperature")).alias("temperature"),
-        "reason",
+    return (
+        parsed.select(*keep, F.col("__desc").alias("description"), F.col("__temp").alias("temperature"), reason.alias("reason"))
+        .select(*keep, F.when(ok, F.col("description")).alias("description"), F.when(ok, F.col("temperature")).alias("temperature"), "reason")
+        .dropDuplicates(["seq"])
     )
 
 

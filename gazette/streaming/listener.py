@@ -47,7 +47,7 @@ def run_listener(spark: SparkSession, tables_dir: str, root: str, channel: str =
     source = file_stream(spark, tables_dir, "notifications", max_files)
     mine = source.where(F.col("channel") == F.lit(channel))
 
-    decoded = mine.select("seq", "channel", "received_at", *ch.decoded(F.col("payload")))
+    decoded = ch.decoded_columns(mine, ["seq", "channel", "received_at"])
     audit = (
         decoded.writeStream.format("parquet")
         .option("path", f"{root}/decoded")
