@@ -11,6 +11,7 @@ from gazette.functions.json import encode_object, json_parts, single_json
 from gazette.functions.text import iso_utc
 from gazette.operators.layout import spread
 from gazette.operators.numbering import number_rows
+from gazette.session import use_json_semantics
 
 FIELDS = ["zone_id", "description", "temperature", "forecast_date"]
 
@@ -140,6 +141,7 @@ def decode_payload(notifications: DataFrame) -> DataFrame:
 
 def decoded_columns(rows: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` plus (kind, parsed) of the ``payload`` column, parsing each text once."""
+    use_json_semantics(rows.sparkSession)
     staged = spread(rows).select(*keep, "payload", *json_parts(F.col("payload"))).select(
         *keep, "payload", single_json(F.col("__one"), F.col("__two"), F.col("__v0")).alias("__v")
     )

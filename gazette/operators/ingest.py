@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gazette.functions.json import json_parts, single_json, strict_int_of, variant_path, variant_type
 from gazette.functions.text import code_points, percent_encode
 from gazette.operators.layout import spread
+from gazette.session import use_json_semantics
 
 # Reject reasons, in the order they are tested.
 REASONS = ["fetch", "bad_json", "missing_field", "bad_integer", "too_long"]
@@ -41,6 +42,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     than once instead of inlining it into every use. Repeated landings of a seq are
     exact copies, so the narrow parsed rows are deduplicated, never the raw bodies.
     """
+    use_json_semantics(responses.sparkSession)
     keep = ["seq", "zone_id", "forecast_date"]
     parsed = (
         spread(responses)

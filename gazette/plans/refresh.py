@@ -26,6 +26,8 @@ from gazette.sources.tables import write_table
 
 KEYS = ["zone_id", "forecast_date"]
 VALUES = ["description", "temperature"]
+# New rows are numbered by date first, so a later run date never gets smaller ids.
+NEW_ID_ORDER = ["forecast_date", "zone_id"]
 EVENTS_SCHEMA = (
     "op string, table_name string, zone_id bigint, forecast_id bigint, forecast_date date, "
     "recorded_at timestamp, new_description string, new_temperature int, run_date date"
@@ -62,17 +64,23 @@ class RefreshStore:
     def channels(self) -> str:
         return f"{self.root}/channels"
 
-    def staged(self, run_date: dt.date) -> str:
-        return f"{self.root}/staged/{run_date.isoformat()}"
+    def staged(self, first: dt.date, last: dt.date) -> str:
+        return f"{self.root}/staged/{first.isoformat()}_{last.isoformat()}"
 
     def done(self, run_date: dt.date) -> str:
         return f"{self.root}/done/{run_date.isoformat()}"
 
 
 def run_id(run_date: dt.date) -> str:
+    """Identity of the refresh run of one date."""
     return f"refresh-{run_date.isoformat()}"
 
 
+def run_id_of(date_col: str = "forecast_date"):
+    """The same identity computed from a date column."""
+    return F.concat(F.lit("refresh-"), F.date_format(F.col(date_col), "yyyy-MM-dd"))
+
+
 def seed_state(forecasts: DataFrame, store: RefreshStore) -> None:
     """Write a forecast table into the store's date-partitioned layout."""
     cols = [c for c, _ in schemas.columns("forecasts")]
@@ -99,19 +107,23 @@ def run_refresh(
     responses: DataFrame,
     zones: DataFrame,
     stored_log: DataFrame,
-    run_date: dt.date,
+    run_dates: list[dt.date],
     now: dt.datetime,
 ) -> None:
-    """One refresh run for ``run_date`` against the store's forecast table.
-
-    Lands the date's responses once by seq, quarantines rejects with their reason,
-    upserts the winning accepted response per zone into the date's partition, appends
-    reject and insert messages to the run log, and publishes one change event per
-    inserted or updated row, in that order.
+    """The refresh runs of ``run_dates`` against the store's forecast table, in one pass.
+
+    Each date is its own run: it touches only its own partition, lands and quarantines
+    its own responses and writes its log rows and events under its own run id, so
+    several dates can share one pass. New ids are allocated in (date, zone) order above
+    every stored id, exactly as running the dates one after another would. Order of
+    work: land the responses, quarantine rejects with their reason, stage the upserted
+    partitions and their change events, swap the partitions in, append reject and
+    insert messages to the run log, and publish the events last.
     """
-    day = F.col("forecast_date") == F.lit(run_date)
-    write_table(responses.where(day).dropDuplicates(["seq"]), store.landed, ["forecast_date"])
-    landed = spark.read.schema(schemas.struct("responses")).parquet(store.landed).where(day)
+    dates = sorted(set(run_dates))
+    on_dates = F.col("forecast_date").isin(dates)
+    write_table(responses.where(on_dates), store.landed, ["forecast_date"])
+    landed = spark.read.schema(schemas.struct("responses")).parquet(store.landed).where(on_dates)
 
     checked = ingest.with_zone_check(ingest.parse_responses(landed), zones)
     write_table(ingest.reject_log(checked), store.quarantine, ["forecast_date"])
@@ -119,8 +131,9 @@ def run_refresh(
 
     state = read_state(spark, store)
     start = ch.next_id(state)
-    next_rows, changed = ch.upsert(state.where(day), batch, KEYS, VALUES, new_id_order=KEYS, start=start)
-    write_table(next_rows, store.staged(run_date))
+    next_rows, changed = ch.upsert(state.where(on_dates), batch, KEYS, VALUES, new_id_order=NEW_ID_ORDER, start=start)
+    staged_path = store.staged(dates[0], dates[-1])
+    write_table(next_rows, staged_path)
     events = changed.select(
         "op",
         F.lit("forecasts").alias("table_name"),
@@ -130,21 +143,31 @@ def run_refresh(
         F.lit(now).cast("timestamp").alias("recorded_at"),
         "new_description",
         "new_temperature",
-        F.lit(run_date).alias("run_date"),
+        F.col("forecast_date").alias("run_date"),
     )
     write_table(events, store.events, ["run_date"])
 
-    staged = spark.read.schema(schemas.struct("forecasts")).parquet(store.staged(run_date))
+    staged = spark.read.schema(schemas.struct("forecasts")).parquet(staged_path)
     write_table(staged.select(*[c for c, _ in schemas.columns("forecasts")]), store.state, ["forecast_date"])
 
-    written = read_events(spark, store).where(F.col("run_date") == F.lit(run_date))
-    rejects = read_quarantine(spark, store).where(day).select(F.lit(0).alias("kind"), F.col("seq").alias("ord"), "message")
-    inserts = ch.insert_log(written).select(F.lit(1).alias("kind"), F.col("zone_id").alias("ord"), "message")
-    runlog.append_log(spark, stored_log, store.log, rejects.unionByName(inserts), run_id(run_date), now, ["kind", "ord"])
+    written = read_events(spark, store).where(F.col("run_date").isin(dates))
+    rejects = read_quarantine(spark, store).where(on_dates).select(
+        F.lit(0).alias("kind"), F.col("seq").alias("ord"), "message", run_id_of().alias("run")
+    )
+    inserts = written.where(F.col("op") == "INSERT").select(
+        F.lit(1).alias("kind"),
+        F.col("zone_id").alias("ord"),
+        F.concat(F.lit("New forecast for zone id: "), F.col("zone_id").cast("string")).alias("message"),
+        run_id_of().alias("run"),
+    )
+    runlog.append_log(
+        spark, stored_log, store.log, rejects.unionByName(inserts), F.col("run"), now, ["kind", "ord"], runs=[run_id(d) for d in dates]
+    )
 
     payloads = written.select("forecast_id", "op", "zone_id", "forecast_date", ch.payload(written).alias("payload"))
-    channels.publish_changes(payloads, store.channels, CHANGE_CHANNEL, run_id(run_date))
-    touch(spark, store.done(run_date))
+    channels.publish_changes(payloads, store.channels, CHANGE_CHANNEL, run_id_of())
+    for d in dates:
+        touch(spark, store.done(d))
 
 
 def _fresh_store(spark: SparkSession, t: Tables, job: str) -> RefreshStore:
@@ -157,7 +180,7 @@ def refresh(spark: SparkSession, tables_dir: str, job: str, run_date: dt.date, n
     """Seed a new store from the folder's forecast table and run one refresh in it."""
     t = Tables(spark, tables_dir)
     store = _fresh_store(spark, t, job)
-    run_refresh(spark, store, t.responses, t.zones, t.logs, run_date, now)
+    run_refresh(spark, store, t.responses, t.zones, t.logs, [run_date], now)
     return store
 
 
@@ -191,20 +214,29 @@ def append_log(spark: SparkSession, tables_dir: str, as_of: dt.date = RUN_DATE,
     return runlog.full_log(spark, t.logs, store.log)
 
 
-def refresh_backfill(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_CLOCK, store: RefreshStore | None = None) -> DataFrame:
+def refresh_backfill(
+    spark: SparkSession,
+    tables_dir: str,
+    now: dt.datetime = RUN_CLOCK,
+    store: RefreshStore | None = None,
+    dates_per_pass: int | None = None,
+) -> DataFrame:
     """Replay every landed run date in ascending order; return the final forecast table.
 
-    Each date is one refresh run starting from the previous run's state. A finished
-    date leaves a marker, so a stopped backfill given the same ``store`` resumes at
-    the first unfinished date.
+    Each date is one refresh run on top of the runs before it. Unfinished dates are
+    taken in ascending order, ``dates_per_pass`` at a time (all by default): a run
+    touches only its own date and ids are allocated in date order, so a pass over
+    several dates equals running them one by one. A finished date leaves a marker, so
+    a stopped backfill given the same ``store`` resumes at the first unfinished date.
     """
     t = Tables(spark, tables_dir)
     if store is None:
         store = _fresh_store(spark, t, "refresh_backfill")
     dates = [r[0] for r in t.responses.select("forecast_date").distinct().orderBy("forecast_date").collect()]
-    for run_date in dates:
-        if not path_exists(spark, store.done(run_date)):
-            run_refresh(spark, store, t.responses, t.zones, t.logs, run_date, now)
+    todo = [d for d in dates if not path_exists(spark, store.done(d))]
+    step = dates_per_pass or max(len(todo), 1)
+    for i in range(0, len(todo), step):
+        run_refresh(spark, store, t.responses, t.zones, t.logs, todo[i : i + step], now)
     return read_state(spark, store)
 
 
@@ -213,7 +245,7 @@ def upsert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     checked = ingest.with_zone_check(ingest.parse_responses(t.responses), t.zones)
     batch = ch.winners(ingest.accepted(checked), KEYS, VALUES)
-    _, changed = ch.upsert(t.forecasts, batch, KEYS, VALUES, new_id_order=KEYS)
+    _, changed = ch.upsert(t.forecasts, batch, KEYS, VALUES, new_id_order=NEW_ID_ORDER)
     return changed.select("op", "zone_id", "forecast_date", "forecast_id", "new_description", "new_temperature")
 
 

@@ -2,12 +2,12 @@
 
 Publishing writes one run's payloads into ``channel=<c>/run_id=<r>`` with dynamic
 partition overwrite, so a rerun of the run replaces its rows instead of adding copies.
-Subscribers read the store as a batch table or, with ``change_stream``, as a stream.
+Subscribers read the store as a batch table, or as a stream with Spark's file source.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette.sources.tables import write_table
@@ -15,8 +15,11 @@ from gazette.sources.tables import write_table
 STORE_SCHEMA = "forecast_id bigint, op string, zone_id bigint, forecast_date date, payload string, channel string, run_id string"
 
 
-def publish_changes(payloads: DataFrame, store: str, channel: str, run_id: str) -> None:
-    """Publish payload rows on a channel under a run id; call only after their state is written."""
+def publish_changes(payloads: DataFrame, store: str, channel: str, run_id: str | Column) -> None:
+    """Publish payload rows on a channel under a run id (or a column of run ids).
+
+    Call only after the state the payloads describe is written.
+    """
     out = payloads.select(
         F.col("forecast_id").cast("bigint"),
         F.col("op").cast("string") if "op" in payloads.columns else F.lit(None).cast("string").alias("op"),
@@ -24,7 +27,7 @@ def publish_changes(payloads: DataFrame, store: str, channel: str, run_id: str)
         F.col("forecast_date").cast("date") if "forecast_date" in payloads.columns else F.lit(None).cast("date").alias("forecast_date"),
         "payload",
         F.lit(channel).alias("channel"),
-        F.lit(run_id).alias("run_id"),
+        (run_id if isinstance(run_id, Column) else F.lit(run_id)).alias("run_id"),
     )
     write_table(out, store, ["channel", "run_id"])
 

@@ -20,7 +20,7 @@ from gazette import schemas
 from gazette.operators import changes as ch
 from gazette.operators import ingest
 from gazette.plans.common import CHANGE_CHANNEL, RUN_CLOCK, Tables
-from gazette.plans.refresh import KEYS, VALUES, RefreshStore, read_state, seed_state
+from gazette.plans.refresh import KEYS, NEW_ID_ORDER, VALUES, RefreshStore, read_state, seed_state
 from gazette.session import job_dir, path_exists, touch, use_json_semantics
 from gazette.sources import channels
 from gazette.sources.tables import write_table
@@ -60,7 +60,7 @@ def stage_batch(spark: SparkSession, store: RefreshStore, landed: DataFrame, zon
     state = read_state(spark, store)
     start = ch.next_id(state)
     touched = state.where(F.col("forecast_date").isin(dates))
-    next_rows, changed = ch.upsert(touched, fresh, KEYS, VALUES, new_id_order=KEYS, start=start)
+    next_rows, changed = ch.upsert(touched, fresh, KEYS, VALUES, new_id_order=NEW_ID_ORDER, start=start)
     write_table(next_rows, p["state"])
     merged = ch.winners(applied.where(F.col("forecast_date").isin(dates)).unionByName(fresh.select(*KEYS, "seq")), KEYS, [])
     write_table(merged.select("zone_id", "seq", "forecast_date"), p["applied"])
@@ -97,7 +97,7 @@ def refresher(spark: SparkSession, store: RefreshStore, zones: DataFrame, now: d
             return
         if not path_exists(spark, p["staged"]):
             landed_path = f"{store.landed}/batch_id={batch_id}"
-            write_table(batch.dropDuplicates(["seq"]), landed_path)
+            write_table(batch, landed_path)
             landed = spark.read.schema(schemas.struct("responses")).parquet(landed_path)
             stage_batch(spark, store, landed, zones, batch_id, now)
         commit_batch(spark, store, batch_id)

@@ -132,3 +132,26 @@ def test_numbering_is_dense_ordered_and_layout_free(spark):
     for rows in per.values():
         rows.sort()
         assert [n for _, n in rows] == list(range(1, len(rows) + 1))
+
+
+def test_backfill_in_one_pass_equals_date_by_date(spark, sf001):
+    from gazette.plans import refresh
+
+    one = refresh.refresh_backfill(spark, sf001).collect()
+    each = refresh.refresh_backfill(spark, sf001, dates_per_pass=1).collect()
+    assert rows_of(one) == rows_of(each)
+
+
+def test_backfill_resumes_without_redoing_finished_dates(spark, sf001):
+    from gazette.plans import refresh
+    from gazette.plans.common import Tables
+
+    t = Tables(spark, sf001)
+    store = refresh._fresh_store(spark, t, "resume_check")
+    dates = [r[0] for r in t.responses.select("forecast_date").distinct().orderBy("forecast_date").collect()]
+    refresh.run_refresh(spark, store, t.responses, t.zones, t.logs, dates[:3], refresh.RUN_CLOCK)
+    resumed = refresh.refresh_backfill(spark, sf001, store=store).collect()
+    fresh = refresh.refresh_backfill(spark, sf001).collect()
+    assert rows_of(resumed) == rows_of(fresh)
+    log = spark.read.parquet(store.log)
+    assert log.select("run_id").distinct().count() <= len(dates)
