@@ -11,6 +11,7 @@ so a rerun replaces its outputs rather than adding to them.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ KEYS = ["zone_id", "forecast_date"]
 VALUES = ["description", "temperature"]
 # New rows are numbered by date first, so a later run date never gets smaller ids.
 NEW_ID_ORDER = ["forecast_date", "zone_id"]
+# Marker left in a pass's staging folder once everything the pass computes is written.
+READY = "_READY"
 EVENTS_SCHEMA = (
     "op string, table_name string, zone_id bigint, forecast_id bigint, forecast_date date, "
     "recorded_at timestamp, new_description string, new_temperature int, run_date date"
@@ -115,12 +118,35 @@ def run_refresh(
     Each date is its own run: it touches only its own partition, lands and quarantines
     its own responses and writes its log rows and events under its own run id, so
     several dates can share one pass. New ids are allocated in (date, zone) order above
-    every stored id, exactly as running the dates one after another would. Order of
-    work: land the responses, quarantine rejects with their reason, stage the upserted
-    partitions and their change events, swap the partitions in, append reject and
-    insert messages to the run log, and publish the events last.
+    every stored id, exactly as running the dates one after another would.
+
+    A pass has two phases. ``stage_refresh`` computes everything from the current state
+    and leaves a ready marker; ``commit_refresh`` swaps the partitions in, appends the
+    log and publishes the events, all idempotently. A pass that stopped after staging
+    finishes from its staged data instead of recomputing against a state it may already
+    have changed; a pass whose dates are all finished is recomputed, so a deliberate
+    rerun replaces its outputs.
     """
     dates = sorted(set(run_dates))
+    staged_path = store.staged(dates[0], dates[-1])
+    finished = all(path_exists(spark, store.done(d)) for d in dates)
+    if finished:
+        staged_path = f"{staged_path}-{uuid.uuid4().hex}"
+    if finished or not path_exists(spark, f"{staged_path}/{READY}"):
+        stage_refresh(spark, store, responses, zones, dates, now, staged_path)
+    commit_refresh(spark, store, stored_log, dates, now, staged_path)
+
+
+def stage_refresh(
+    spark: SparkSession,
+    store: RefreshStore,
+    responses: DataFrame,
+    zones: DataFrame,
+    dates: list[dt.date],
+    now: dt.datetime,
+    staged_path: str,
+) -> None:
+    """Land the dates' responses, quarantine rejects, and stage next partitions and events."""
     on_dates = F.col("forecast_date").isin(dates)
     write_table(responses.where(on_dates), store.landed, ["forecast_date"])
     landed = spark.read.schema(schemas.struct("responses")).parquet(store.landed).where(on_dates)
@@ -132,7 +158,6 @@ def run_refresh(
     state = read_state(spark, store)
     start = ch.next_id(state)
     next_rows, changed = ch.upsert(state.where(on_dates), batch, KEYS, VALUES, new_id_order=NEW_ID_ORDER, start=start)
-    staged_path = store.staged(dates[0], dates[-1])
     write_table(next_rows, staged_path)
     events = changed.select(
         "op",
@@ -146,7 +171,19 @@ def run_refresh(
         F.col("forecast_date").alias("run_date"),
     )
     write_table(events, store.events, ["run_date"])
+    touch(spark, f"{staged_path}/{READY}")
+
 
+def commit_refresh(
+    spark: SparkSession,
+    store: RefreshStore,
+    stored_log: DataFrame,
+    dates: list[dt.date],
+    now: dt.datetime,
+    staged_path: str,
+) -> None:
+    """Swap staged partitions in, append reject and insert messages, publish events last."""
+    on_dates = F.col("forecast_date").isin(dates)
     staged = spark.read.schema(schemas.struct("forecasts")).parquet(staged_path)
     write_table(staged.select(*[c for c, _ in schemas.columns("forecasts")]), store.state, ["forecast_date"])
 

@@ -155,3 +155,30 @@ def test_backfill_resumes_without_redoing_finished_dates(spark, sf001):
     assert rows_of(resumed) == rows_of(fresh)
     log = spark.read.parquet(store.log)
     assert log.select("run_id").distinct().count() <= len(dates)
+
+
+def test_refresh_stopped_after_its_swap_finishes_from_staged_data(spark, sf001):
+    from pyspark.sql import functions as G
+
+    from gazette.plans import refresh
+    from gazette.plans.common import RUN_CLOCK, RUN_DATE, Tables
+    from gazette.sources.tables import write_table
+
+    t = Tables(spark, sf001)
+    clean = refresh._fresh_store(spark, t, "clean_run")
+    refresh.run_refresh(spark, clean, t.responses, t.zones, t.logs, [RUN_DATE], RUN_CLOCK)
+    broken = refresh._fresh_store(spark, t, "broken_run")
+    staged = broken.staged(RUN_DATE, RUN_DATE)
+    refresh.stage_refresh(spark, broken, t.responses, t.zones, [RUN_DATE], RUN_CLOCK, staged)
+    # Stop after the partition swap, before the log and the events are written.
+    write_table(spark.read.parquet(staged), broken.state, ["forecast_date"])
+    refresh.run_refresh(spark, broken, t.responses, t.zones, t.logs, [RUN_DATE], RUN_CLOCK)
+    assert rows_of(refresh.read_state(spark, broken).collect()) == rows_of(refresh.read_state(spark, clean).collect())
+    def ops(store):
+        return sorted(r.op for r in refresh.read_events(spark, store).collect())
+
+    def insert_notes(store):
+        return spark.read.parquet(store.log).where(G.col("message").startswith("New forecast")).count()
+
+    assert ops(broken) == ops(clean) and "INSERT" in ops(clean)
+    assert insert_notes(broken) == insert_notes(clean) > 0
