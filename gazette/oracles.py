@@ -38,6 +38,8 @@ ORACLE_FILES = {
     "morning_bulletin_raw": "gazette/plans/day_bulletin_unescaped.sql",
     "bulletin_editions": "gazette/plans/december_bulletins.sql",
     "edition_sections": "gazette/plans/edition_section_table.sql",
+    "dispatch": "gazette/plans/burst_outcomes.sql",
+    "dispatch_log": "gazette/plans/burst_outcome_log.sql",
 }
 
 
