@@ -64,3 +64,32 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
         least = np.minimum(least[: n - window + 1], least[window - span :])
     picked = (low - (least & low)).astype(np.int64)
     return picked[np.flatnonzero(np.diff(picked, prepend=-1))]
+
+
+_BLANK = np.zeros(256, bool)
+_BLANK[[9, 10, 11, 12, 13, 32]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_POWERS = np.cumprod(np.full(1 << 16, _BASE, np.uint64))
+
+
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of the texts in order, and where each text's words begin.
+
+    Words are runs of anything but ASCII white space, with A-Z in lower case. The second
+    array has one entry more than there are texts.
+    """
+    data = np.frombuffer("\n".join([*texts, ""]).encode("utf-8", "surrogatepass"), np.uint8)
+    ends = np.cumsum([len(t.encode("utf-8", "surrogatepass")) + 1 for t in texts], dtype=np.int64)
+    if not len(data):
+        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+    blank = _BLANK[data]
+    first = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]]))
+    begins = np.concatenate([[0], np.searchsorted(first, ends)])
+    if not len(first):
+        return np.empty(0, np.uint64), begins
+    last = np.flatnonzero(~blank & np.concatenate([blank[1:], [True]]))
+    spans = np.diff(np.concatenate([[0], first, [len(data)]]))
+    place = np.arange(len(data)) - np.repeat(np.concatenate([[0], first]), spans)
+    weighted = np.where(blank, np.uint64(0), BYTE_CODES[_LOWER[data]] * _POWERS[place & 0xFFFF])
+    return mix(np.add.reduceat(weighted, first) + (last - first).astype(np.uint64)), begins
