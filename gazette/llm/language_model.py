@@ -1,14 +1,8 @@
 """A bigram language model whose counts live in a log-frequency Bloom filter.
 
-Every bigram's count is rounded down to a power of two, and the filter holds one key per
-power: a count in level q enters as q keys. A reader probes level after level until one is
-missing, so frequent bigrams take a few probes more and rare ones take almost no room.
-Word counts are kept exactly.
-
-The corpus is counted in tasks, which send sorted, already summed keys to hash ranges; each
-range becomes one slice of the filter. Slices are bundled into segments of bounded size that
-are broadcast, and a task holds one segment at a time. More data means more segments, never
-a larger one.
+Bigram counts are quantised and spread to tasks as a filter; word counts are kept exactly.
+Both come from all training texts. Scoring probes the filter for every distinct bigram of a
+group of texts and mixes what it finds with the word frequencies.
 """
 
 from __future__ import annotations
@@ -17,17 +11,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette.llm.common import prepare, texts
+from gazette.llm.frequency import BLOOM, EXACT, CountTables
 from gazette.llm.hashing import mix, word_hashes
 
-SLICE_CHARS = 32_000_000  # text behind one slice of the tables
-SEGMENT_BYTES = 48_000_000
-BITS_PER_KEY = 12
-PROBES = 4
 PRIOR = 8.0  # weight of the word frequencies against a history's own counts
 GROUP_CHARS = 6_000_000
 
@@ -61,125 +51,9 @@ def pair_keys(before: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return mix(before * _FOLLOWS + ids)
 
 
-def _slices(keys: np.ndarray, n: int) -> np.ndarray:
-    """Limits between the n equal hash ranges within sorted keys."""
-    cuts = [(i << 64) // n for i in range(1, n)]
-    return np.concatenate([[0], np.searchsorted(keys, np.array(cuts, np.uint64)), [len(keys)]]).astype(np.int64)
-
-
-def _slots(keys: np.ndarray, level: int, probe: int, bits: int) -> np.ndarray:
-    salt = np.uint64((level * PROBES + probe + 1) * int(_FOLLOWS) % (1 << 64))
-    return mix(keys + salt) % np.uint64(bits)
-
-
-def bloom(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Filter bits for keys with their counts; always room for every key."""
-    levels = np.log2(counts).astype(np.int64) + 1
-    bits = max(64, int(levels.sum()) * BITS_PER_KEY // 8 * 8)
-    table = np.zeros(bits, bool)
-    for level in range(1, int(levels.max(initial=0)) + 1):
-        there = keys[levels >= level]
-        for probe in range(PROBES):
-            table[_slots(there, level, probe, bits)] = True
-    return np.packbits(table)
-
-
-def probe_counts(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Estimated counts: the middle of the highest level whose keys are all present, or 0."""
-    bits, out = len(table) * 8, np.zeros(len(keys))
-    left, level = np.arange(len(keys)), 1
-    while len(left):
-        for probe in range(PROBES):
-            slot = _slots(keys[left], level, probe, bits)
-            left = left[(table[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8)) & 1 == 1]
-        out[left] = 2.0 ** (level - 1) if level == 1 else 1.5 * 2.0 ** (level - 1) - 0.5
-        level += 1
-    return out
-
-
-def _count(docs: DataFrame, n: int) -> DataFrame:
-    """Sorted keys and counts of each task, cut to n hash ranges: kind, slice, keys, counts."""
-
-    def emit(kind: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
-        keys, where = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-        counts = np.bincount(where, np.concatenate([p[1] for p in parts])).astype("<u4")
-        cuts = _slices(keys, n)
-        rows = [(kind, i, keys[a:b].tobytes(), counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
-        return pd.DataFrame(rows, columns=["kind", "slice", "keys", "counts"])
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[int, list] = {_WORD: [], _PAIR: []}
-        size = 0
-        for batch in batches:
-            ids, before, _ = tokens(batch["text"].tolist())
-            for kind, keys in ((_WORD, ids), (_PAIR, pair_keys(before, ids))):
-                held[kind].append(np.unique(keys, return_counts=True))
-            size += len(ids)
-            if size > 5_000_000:
-                yield from [emit(kind, parts) for kind, parts in held.items()]
-                held, size = {_WORD: [], _PAIR: []}, 0
-        if size:
-            yield from [emit(kind, parts) for kind, parts in held.items()]
-
-    return docs.select("text").mapInPandas(run, "kind int, slice int, keys binary, counts binary")
-
-
-def _merge(group: pd.DataFrame) -> pd.DataFrame:
-    """One hash range of the corpus: exact word counts, or the filter slice of its bigrams."""
-    keys = np.concatenate([np.frombuffer(k, np.uint64) for k in group["keys"]])
-    counts = np.concatenate([np.frombuffer(c, "<u4") for c in group["counts"]])
-    keys, where = np.unique(keys, return_inverse=True)
-    counts = np.bincount(where, counts).astype(np.int64)
-    kind = int(group["kind"].iloc[0])
-    table = bloom(keys, counts).tobytes() if kind == _PAIR else keys.tobytes() + counts.tobytes()
-    return pd.DataFrame({"kind": [kind], "slice": [group["slice"].iloc[0]], "total": [counts.sum()], "distinct": [len(keys)], "data": [table]})
-
-
-class CountTables:
-    """The corpus counts as broadcast segments, each a few slices of at most SEGMENT_BYTES."""
-
-    def __init__(self, docs: DataFrame):
-        spark = docs.sparkSession
-        chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-        self.slices = max(1, -(-chars // SLICE_CHARS))
-        self.total, self.distinct, self.segments = 0, 0, []
-        merged = _count(docs, self.slices).groupBy("kind", "slice").applyInPandas(_merge, "kind int, slice int, total long, distinct long, data binary")
-        held, size = [], 0
-        for row in merged.toLocalIterator():  # one partition's slices at a time
-            if row["kind"] == _WORD:
-                self.total += row["total"]
-                self.distinct += row["distinct"]
-            if held and size + len(row["data"]) > SEGMENT_BYTES:
-                self.segments.append(spark.sparkContext.broadcast(held))
-                held, size = [], 0
-            held.append((row["kind"], row["slice"], bytes(row["data"])))
-            size += len(row["data"])
-        if held:
-            self.segments.append(spark.sparkContext.broadcast(held))
-
-
-def _load(segment: Broadcast) -> list:
-    """A segment's slices, without the worker keeping the segment afterwards."""
-    held = segment.value
-    vars(segment).pop("_value", None)
-    return held
-
-
-def look_up(segments: list[Broadcast], n: int, wanted: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """Counts of sorted distinct keys by kind; each segment is loaded once and let go."""
-    cuts = {kind: _slices(keys, n) for kind, keys in wanted.items()}
-    found = {kind: np.zeros(len(keys)) for kind, keys in wanted.items()}
-    for segment in segments:
-        for kind, at, data in _load(segment):
-            a, b = cuts[kind][at], cuts[kind][at + 1]
-            keys = wanted[kind][a:b]
-            if kind == _PAIR:
-                found[kind][a:b] = probe_counts(np.frombuffer(data, np.uint8), keys)
-                continue
-            known, counts = np.frombuffer(data, np.uint64, len(data) // 16), np.frombuffer(data, np.int64, -1, len(data) // 2)
-            place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            found[kind][a:b] = np.where(known[place] == keys, counts[place], 0)
-    return found
+def _keys(batch: list[str]) -> dict[int, np.ndarray]:
+    ids, before, _ = tokens(batch)
+    return {_WORD: ids, _PAIR: pair_keys(before, ids)}
 
 
 def score_texts(batch: list[str], count: Callable[[dict], dict], total: int, distinct: int, n_docs: int) -> dict[str, np.ndarray]:
@@ -216,11 +90,11 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     prepare(spark)
     rows = texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     train = rows.where("NOT held_out")
-    tables = CountTables(train)
-    segments, n, total, distinct, n_docs = tables.segments, tables.slices, tables.total, tables.distinct, train.count()
+    tables = CountTables(train, lambda: _keys, {_WORD: EXACT, _PAIR: BLOOM})
+    count, total, distinct, n_docs = tables.reader(), tables.total[_WORD], tables.distinct[_WORD], train.count()
 
     def score(group: pd.DataFrame) -> pd.DataFrame:
-        scores = score_texts(group["text"].tolist(), lambda wanted: look_up(segments, n, wanted), total, distinct, n_docs)
+        scores = score_texts(group["text"].tolist(), count, total, distinct, n_docs)
         return group[["doc_id", "held_out"]].assign(train_tokens=total, **scores)[[c.split()[0] for c in SCORES.split(", ")]]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
