@@ -30,8 +30,8 @@ _HELD_KEYS = 5_000_000
 _SALT = 0x9E3779B97F4A7C15
 _COARSE = ~np.uint64(0xFFFF)  # a filter errs more often than 48 bits of a hash
 
-#: Kinds of tables.
-EXACT, BLOOM = "exact", "bloom"
+#: Kinds of tables: exact counts, the same with the least mark of each key, or a filter.
+EXACT, MARKED, BLOOM = "exact", "marked", "bloom"
 
 
 def slices(keys: np.ndarray, n: int) -> np.ndarray:
@@ -72,11 +72,11 @@ def probe_counts(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _packed(keys: np.ndarray, kind: str) -> bytes:
-    return keys.tobytes() if kind == EXACT else keys.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+    return keys.tobytes() if kind != BLOOM else keys.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
 
 
 def _unpacked(data: bytes, kind: str) -> np.ndarray:
-    if kind == EXACT:
+    if kind != BLOOM:
         return np.frombuffer(data, np.uint64)
     wide = np.zeros((len(data) // 6, 8), np.uint8)
     wide[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
@@ -88,28 +88,45 @@ def _send(docs: DataFrame, build: Callable, kinds: dict[int, str], n: int) -> Da
 
     def emit(held: dict[int, list]) -> Iterator[pd.DataFrame]:
         for kind, parts in held.items():
-            keys, where = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-            counts = np.bincount(where, np.concatenate([p[1] for p in parts]), len(keys)).astype("<u4")
+            keys, counts, marks = summed(*(np.concatenate(x) for x in zip(*parts, strict=True)))
             cuts = slices(keys, n)
-            rows = [(kind, i, _packed(keys[a:b], kinds[kind]), counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
-            yield pd.DataFrame(rows, columns=["kind", "slice", "keys", "counts"])
+            rows = [
+                (kind, i, _packed(keys[a:b], kinds[kind]), counts[a:b].astype("<u4").tobytes(), marks[a:b].astype("<u4").tobytes())
+                for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))
+                if b > a
+            ]
+            yield pd.DataFrame(rows, columns=["kind", "slice", "keys", "counts", "marks"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys_of, held, size = build(), {}, 0
         for batch in batches:
-            for kind, keys in keys_of(batch["text"].tolist()).items():
-                held.setdefault(kind, []).append(np.unique(keys, return_counts=True))
+            for kind, keys in keys_of(batch).items():
+                keys, marks = keys if isinstance(keys, tuple) else (keys, np.zeros(len(keys), np.int64))
+                held.setdefault(kind, []).append(summed(keys, np.ones(len(keys), np.int64), marks))
                 size += len(keys)
             if size > _HELD_KEYS:
                 yield from emit(held)
                 held, size = {}, 0
         yield from emit(held)
 
-    return docs.select("text").mapInPandas(run, "kind int, slice int, keys binary, counts binary")
+    return docs.mapInPandas(run, "kind int, slice int, keys binary, counts binary, marks binary")
+
+
+def summed(keys: np.ndarray, counts: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, each with the sum of its counts and the least of its marks."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    if not len(first):
+        return keys, counts, marks
+    return keys[first], np.add.reduceat(counts[order], first), np.minimum.reduceat(marks[order], first)
 
 
 class CountTables:
-    """Counts of the keys that ``build()``'s function finds in texts, by kind of key.
+    """Counts of the keys that ``build()``'s function finds in batches of rows, by kind of key.
+
+    The function returns keys, or keys with a mark below 2**32 for each; ``build`` runs once
+    per task.
 
     ``kinds`` gives the kind of table for each; keys counted fewer than ``least`` times are
     left out. ``total`` and ``distinct`` hold the sums over all keys of each kind.
@@ -123,12 +140,14 @@ class CountTables:
         def merge(group: pd.DataFrame) -> pd.DataFrame:
             kind = int(group["kind"].iloc[0])
             keys = np.concatenate([_unpacked(k, kinds[kind]) for k in group["keys"]])
-            counts = np.concatenate([np.frombuffer(c, "<u4") for c in group["counts"]])
-            keys, where = np.unique(keys, return_inverse=True)
-            counts = np.bincount(where, counts, len(keys)).astype(np.int64)
+            counts, marks = (np.concatenate([np.frombuffer(c, "<u4") for c in group[name]]).astype(np.int64) for name in ("counts", "marks"))
+            keys, counts, marks = summed(keys, counts, marks)
             total, distinct = counts.sum(), len(keys)
-            keys, counts = keys[counts >= least], counts[counts >= least]
-            data = bloom(keys, counts).tobytes() if kinds[kind] == BLOOM else keys.tobytes() + counts.tobytes()
+            keys, counts, marks = (x[counts >= least] for x in (keys, counts, marks))
+            if kinds[kind] == BLOOM:
+                data = bloom(keys, counts).tobytes()
+            else:
+                data = keys.tobytes() + counts.tobytes() + (marks.tobytes() if kinds[kind] == MARKED else b"")
             return pd.DataFrame({"kind": [kind], "slice": group["slice"].iloc[:1].to_numpy(), "total": [total], "distinct": [distinct], "data": [data]})
 
         merged = _send(docs, build, kinds, n).groupBy("kind", "slice").applyInPandas(merge, "kind int, slice int, total long, distinct long, data binary")
@@ -168,21 +187,22 @@ def load_segment(segment: Broadcast) -> list:
 
 
 def look_up(segments: list[Broadcast], n: int, kinds: dict[int, str], wanted: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """Counts of sorted distinct keys by kind; each segment is loaded once and let go."""
+    """Counts of sorted distinct keys by kind; each segment is loaded once and let go.
+
+    For marked kinds the result is a pair of counts and marks.
+    """
     cuts = {kind: slices(keys, n) for kind, keys in wanted.items()}
-    found = {kind: np.zeros(len(keys)) for kind, keys in wanted.items()}
+    found = {kind: np.zeros((2, len(keys))) for kind, keys in wanted.items()}
     for segment in segments:
         for kind, at, data in load_segment(segment):
             a, b = cuts[kind][at], cuts[kind][at + 1]
             keys = wanted[kind][a:b]
             if kinds[kind] == BLOOM:
-                found[kind][a:b] = probe_counts(np.frombuffer(data, np.uint8), keys)
-                continue
-            known, counts = np.frombuffer(data, np.uint64, len(data) // 16), np.frombuffer(data, np.int64, -1, len(data) // 2)
-            if not len(known):
+                found[kind][0, a:b] = probe_counts(np.frombuffer(data, np.uint8), keys)
                 continue
-            place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            found[kind][a:b] = np.where(known[place] == keys, counts[place], 0)
-    return found
-
-
+            columns = np.frombuffer(data, np.int64).reshape(3 if kinds[kind] == MARKED else 2, -1)
+            known = columns[0].view(np.uint64)
+            if len(known):
+                place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                found[kind][: len(columns) - 1, a:b] = np.where(known[place] == keys, columns[1:, place], 0)
+    return {kind: tuple(rows) if kinds[kind] == MARKED else rows[0] for kind, rows in found.items()}

@@ -51,8 +51,8 @@ def pair_keys(before: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return mix(before * _FOLLOWS + ids)
 
 
-def _keys(batch: list[str]) -> dict[int, np.ndarray]:
-    ids, before, _ = tokens(batch)
+def _keys(batch: pd.DataFrame) -> dict[int, np.ndarray]:
+    ids, before, _ = tokens(batch["text"].tolist())
     return {_WORD: ids, _PAIR: pair_keys(before, ids)}
 
 

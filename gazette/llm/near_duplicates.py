@@ -54,13 +54,13 @@ def needed(a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | int:
     return -(-3 * (a + b) // 7)
 
 
-def _counted() -> Callable[[list[str]], dict[int, np.ndarray]]:
+def _counted() -> Callable[[pd.DataFrame], dict[int, np.ndarray]]:
     """Keys of a task's sets, each distinct set once."""
     seen: set[int] = set()
 
-    def keys_of(batch: list[str]) -> dict[int, np.ndarray]:
+    def keys_of(batch: pd.DataFrame) -> dict[int, np.ndarray]:
         new = []
-        for shingles in shingle_sets(batch):
+        for shingles in shingle_sets(batch["text"].tolist()):
             if len(shingles) and (key := _set_id(shingles)) not in seen:
                 seen.add(key)
                 new.append(shingles)
