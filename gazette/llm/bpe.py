@@ -264,7 +264,7 @@ def load(file_text: str) -> SpeculativeBpe:
 
 
 def encode_documents(docs: DataFrame, file_text: str) -> DataFrame:
-    """Ids and decoded text of every document: doc_id, ids array<int>, decoded string.
+    """Ids of every document: doc_id, ids array<int>.
 
     A null text counts as empty and has no ids. Rows that repeat give repeated results.
     """
@@ -275,13 +275,28 @@ def encode_documents(docs: DataFrame, file_text: str) -> DataFrame:
         bpe = load(shared.value)
 
         def apply(batch: pd.DataFrame) -> pd.DataFrame:
-            rows = bpe.encode_texts(batch["text"].tolist())
-            ids = [np.array(r[1].split(), np.int32) for r in rows]
-            return pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "decoded": [r[2] for r in rows]})
+            ids = [np.array(r[1].split(), np.int32) for r in bpe.encode_texts(batch["text"].tolist())]
+            return pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids})
+
+        return apply
+
+    return map_rows(texts(docs), build, "doc_id long, ids array<int>")
+
+
+def decode_documents(encoded: DataFrame, file_text: str) -> DataFrame:
+    """Texts of encoded documents: doc_id, text. Null ids give an empty text; unknown ids are skipped."""
+    prepare(encoded.sparkSession)
+    shared = encoded.sparkSession.sparkContext.broadcast(file_text)
+
+    def build():
+        bpe = load(shared.value)
+
+        def apply(batch: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame({"doc_id": batch["doc_id"], "text": [bpe.decode([] if i is None else i) for i in batch["ids"]]})
 
         return apply
 
-    return map_rows(texts(docs), build, "doc_id long, ids array<int>, decoded string")
+    return map_rows(encoded.select(encoded.doc_id.cast("long").alias("doc_id"), "ids"), build, "doc_id long, text string")
 
 
 def token_digests(docs: DataFrame, file_text: str) -> DataFrame:

@@ -191,12 +191,12 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS) -> Atte
 
 
 def score_documents(docs: DataFrame, model: AttentionModel | None, *keep: str) -> DataFrame:
-    """``keep`` columns, doc_id and score (0 to 1, higher is better) of every document.
+    """doc_id, ``keep`` columns and score (0 to 1, higher is better) of every document.
 
     Null and empty texts are scored like any other; without a model every score is 0.5.
     """
     prepare(docs.sparkSession)
-    rows = texts(docs, *keep)
+    rows = texts(docs, *[c for c in keep if c != "text"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
