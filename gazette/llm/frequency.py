@@ -26,7 +26,7 @@ SLICE_CHARS = 32_000_000  # text behind one table
 SEGMENT_BYTES = 48_000_000
 BITS_PER_KEY = 12
 PROBES = 4
-_HELD_KEYS = 5_000_000
+_HELD_KEYS = 2_000_000
 _SALT = 0x9E3779B97F4A7C15
 _COARSE = ~np.uint64(0xFFFF)  # a filter errs more often than 48 bits of a hash
 
@@ -114,7 +114,7 @@ def _send(docs: DataFrame, build: Callable, kinds: dict[int, str], n: int) -> Da
 
 def summed(keys: np.ndarray, counts: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys in order, each with the sum of its counts and the least of its marks."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
     if not len(first):

@@ -32,9 +32,9 @@ from gazette.session import job_dir
 
 LENGTH = 200
 GRAM = 96
-SHARD_BYTES = 3_000_000
+SHARD_BYTES = 1_500_000
 SPREAD = 4_000  # stretches of one anchor that a shard takes
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 2_000_000
 
 _ANCHOR, _STRETCH = 0, 1
 _SPANS = "row_key long, starts array<long>, ends array<long>"
@@ -42,8 +42,8 @@ _FOUND = f"{_SPANS}, anchor long, parts int, sought boolean, body binary"
 _DIGESTS = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
-def suffix_order(data: np.ndarray, depth: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes sorted by their first ``depth`` bytes at least, and the 8 bytes at each position.
+def suffix_order(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix array of the data, and the 8 bytes at each position.
 
     Suffixes start sorted by 8 bytes. Each round sorts only groups that are still tied, by
     the rank of what follows the bytes already compared, which doubles those.
@@ -53,18 +53,18 @@ def suffix_order(data: np.ndarray, depth: int = LENGTH) -> tuple[np.ndarray, np.
     words = np.zeros(n, np.uint64)
     for i in range(8):
         words |= padded[i : i + n] << np.uint64(56 - 8 * i)
-    order = np.argsort(words, kind="stable")
+    order = np.argsort(words)
     new = np.concatenate([[True], np.diff(words[order]) != 0])[:n]
     rank = np.empty(n + 1, np.int64)
     rank[n] = -1
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
     done = 8
     tied = np.flatnonzero(~(new & np.append(new[1:], True)))
-    while done < depth and len(tied):
+    while len(tied):
         those = order[tied]
         group, following = rank[those], rank[np.minimum(those + done, n)]
         keys = group * (n + 2) + following + 1
-        by = np.argsort(keys, kind="stable")
+        by = np.argsort(keys)
         those, keys, group = those[by], keys[by], group[by]
         order[tied] = those  # groups are contiguous, so each keeps its own places
         new = np.concatenate([[True], keys[1:] != keys[:-1]])
@@ -74,46 +74,38 @@ def suffix_order(data: np.ndarray, depth: int = LENGTH) -> tuple[np.ndarray, np.
     return order, words
 
 
-def common_prefixes(order: np.ndarray, words: np.ndarray, depth: int = LENGTH, lane: int = 1024) -> np.ndarray:
-    """Bytes each suffix shares with the one sorted before it, up to ``depth``.
+def same_as_before(order: np.ndarray, words: np.ndarray, depth: int = LENGTH, lane: int = 128) -> np.ndarray:
+    """Whether each sorted suffix shares its first ``depth`` bytes with the one sorted before it.
 
-    Kasai's rule: moving on by one byte loses at most one byte of the common prefix. The text
-    is cut into lanes that advance together, comparing 8 bytes at a time.
+    Kasai's rule: moving on by one byte loses at most one byte of the common prefix, so
+    little is compared twice. The text is cut into lanes that advance together. Prefixes are
+    compared 8 bytes at a time and known to that precision, which ``depth`` is a multiple of.
     """
     n = len(order)
-    before = np.full(n, -1)
+    before = np.full(n, n)
     before[order[1:]] = order[:-1]
-    shared, out = np.zeros(-(-n // lane), np.int64), np.zeros(n, np.int64)
-    begin = np.arange(len(shared)) * lane
-    words = np.append(words, np.uint64(0))
+    words = np.concatenate([words, np.zeros(depth + 1, np.uint64)])
+    begin = np.arange(0, n, lane)
+    shared, out = np.zeros(len(begin), np.int64), np.zeros(n, bool)
     for step in range(min(lane, n)):
         at = begin[begin + step < n] + step
         other, have = before[at], np.maximum(shared[: len(at)] - 1, 0)
-        live = np.flatnonzero(other >= 0)
-        have[other < 0] = 0
+        live = np.arange(len(at))
         while len(live):
-            a, b = at[live] + have[live], other[live] + have[live]
-            differ = words[np.minimum(a, n)] ^ words[np.minimum(b, n)]
-            equal = (differ == 0) & (np.maximum(a, b) < n)
-            part = live[~equal]
-            # Leading equal bytes of the first words that differ.
-            rest = differ[~equal]
-            for i in range(7):
-                have[part] += (rest >> np.uint64(56 - 8 * i)) == 0
+            offset = np.minimum(have[live], depth - 8)
+            equal = words[at[live] + offset] == words[other[live] + offset]
             live = live[equal]
-            have[live] += 8
+            have[live] = offset[equal] + 8
             live = live[have[live] < depth]
-        have = np.minimum(have, np.minimum(depth, n - np.maximum(at, other)))
         shared[: len(at)] = have
-        out[at] = have
+        out[at] = (have >= depth) & (np.maximum(at, other) <= n - depth)
     return out[order]
 
 
 def repeated_starts(data: np.ndarray, valid: np.ndarray) -> np.ndarray:
     """Of the valid starts, whether their LENGTH bytes also begin at another valid start."""
     order, words = suffix_order(data)
-    same = common_prefixes(order, words) >= LENGTH
-    block = np.cumsum(~same)
+    block = np.cumsum(~same_as_before(order, words))
     counted = np.bincount(block, valid[order])
     out = np.zeros(len(data), bool)
     out[order] = counted[block] > 1
