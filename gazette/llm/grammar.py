@@ -48,8 +48,8 @@ def compress(ids: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
     while len(seq) > 1 and len(rules) < MOST_RULES:
         pairs = (seq[:-1] << 32) | seq[1:]
         # Rare pairs are sifted out by counts of their hashes, which are never below the true ones.
-        slot = ((pairs * np.int64(0x2545F4914F6CDD1D)) >> np.int64(42)) & np.int64((1 << 22) - 1)
-        often = np.flatnonzero(np.bincount(slot, minlength=1 << 22)[slot] >= LEAST_COUNT)
+        slot = ((pairs * np.int64(0x2545F4914F6CDD1D)) >> np.int64(44)) & np.int64((1 << 20) - 1)
+        often = np.flatnonzero(np.bincount(slot, minlength=1 << 20)[slot] >= LEAST_COUNT)
         kinds, counts = np.unique(pairs[often], return_counts=True)
         bar = max(LEAST_COUNT, (bar or int(counts.max(initial=0))) // 4)  # the most frequent come first
         order = np.argsort(-counts, kind="stable")

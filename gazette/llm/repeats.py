@@ -32,7 +32,7 @@ from gazette.session import job_dir
 
 LENGTH = 200
 GRAM = 96
-SHARD_BYTES = 1_500_000
+SHARD_BYTES = 1_000_000
 SPREAD = 4_000  # stretches of one anchor that a shard takes
 GROUP_CHARS = 2_000_000
 
@@ -45,7 +45,7 @@ _DIGESTS = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256
 def suffix_order(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array of the data, and the 8 bytes at each position.
 
-    Suffixes start sorted by 8 bytes. Each round sorts only groups that are still tied, by
+    Suffixes start sorted by 5 bytes. Each round sorts only groups that are still tied, by
     the rank of what follows the bytes already compared, which doubles those.
     """
     n = len(data)
@@ -53,19 +53,19 @@ def suffix_order(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     words = np.zeros(n, np.uint64)
     for i in range(8):
         words |= padded[i : i + n] << np.uint64(56 - 8 * i)
-    order = np.argsort(words)
-    new = np.concatenate([[True], np.diff(words[order]) != 0])[:n]
+    order = _order(words >> np.uint64(24), 40)
+    prefix = words[order] >> np.uint64(24)
+    new = np.concatenate([[True], prefix[1:] != prefix[:-1]])[:n]
     rank = np.empty(n + 1, np.int64)
     rank[n] = -1
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-    done = 8
+    done, bits = 5, (n + 1).bit_length()
     tied = np.flatnonzero(~(new & np.append(new[1:], True)))
     while len(tied):
         those = order[tied]
-        group, following = rank[those], rank[np.minimum(those + done, n)]
-        keys = group * (n + 2) + following + 1
-        by = np.argsort(keys)
-        those, keys, group = those[by], keys[by], group[by]
+        keys = (rank[those] << bits) | (rank[np.minimum(those + done, n)] + 1)
+        by = _order(keys, 2 * bits)
+        those, keys = those[by], keys[by]
         order[tied] = those  # groups are contiguous, so each keeps its own places
         new = np.concatenate([[True], keys[1:] != keys[:-1]])
         rank[those] = np.maximum.accumulate(np.where(new, tied, 0))
@@ -74,6 +74,18 @@ def suffix_order(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, words
 
 
+def _order(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Positions of the keys in ascending order; keys have at most ``bits`` bits.
+
+    Where key and position fit into one integer, sorting those is several times faster.
+    """
+    room = len(keys).bit_length()
+    if bits + room > 63:
+        return np.argsort(keys)
+    joined = np.sort((keys.astype(np.int64) << room) | np.arange(len(keys)))
+    return joined & ((1 << room) - 1)
+
+
 def same_as_before(order: np.ndarray, words: np.ndarray, depth: int = LENGTH, lane: int = 128) -> np.ndarray:
     """Whether each sorted suffix shares its first ``depth`` bytes with the one sorted before it.
 
