@@ -58,5 +58,4 @@ def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         references={"zone_info": "zone_id", "forecasts": "zone_id"},
     )
     path = f"{job_dir(spark, 'constraint_audit')}/violations"
-    write_table(out, path, ["table_name"])
-    return spark.read.parquet(path).select(*out.columns)
+    return write_table(out, path, ["table_name"])

@@ -31,8 +31,7 @@ def bulletins(spark: SparkSession, t: Tables, dates: list[dt.date], escape: bool
 
 def _stored(spark: SparkSession, df: DataFrame, job: str, name: str, partition_by=("edition_date",)) -> DataFrame:
     path = f"{job_dir(spark, job)}/{name}"
-    write_table(df, path, list(partition_by))
-    return spark.read.parquet(path).select(*df.columns)
+    return write_table(df, path, list(partition_by))
 
 
 def morning_bulletin(spark: SparkSession, tables_dir: str, edition: dt.date = RUN_DATE) -> DataFrame:

@@ -55,8 +55,8 @@ def reject_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = checked_responses(spark, Tables(spark, tables_dir))
     root = job_dir(spark, "reject_log")
     write_table(ingest.accepted(checked), f"{root}/accepted", ["forecast_date"])
-    write_table(ingest.reject_log(checked), f"{root}/quarantine", ["forecast_date"])
-    return spark.read.parquet(f"{root}/quarantine").select("seq", "zone_id", "forecast_date", "city", "reason", "message")
+    rejected = write_table(ingest.reject_log(checked), f"{root}/quarantine", ["forecast_date"])
+    return rejected.select("seq", "zone_id", "forecast_date", "city", "reason", "message")
 
 
 def reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,8 +109,7 @@ def publish_changes(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN
     """Publish the captured changes' payloads on the change channel and read them back."""
     root = job_dir(spark, "publish_changes")
     events = ch.change_events(captured(Tables(spark, tables_dir)), "forecasts", now)
-    write_table(events, f"{root}/events")
-    written = spark.read.parquet(f"{root}/events")
+    written = write_table(events, f"{root}/events")
     payloads = written.select("forecast_id", "op", "zone_id", "forecast_date", ch.payload(written).alias("payload"))
     channels.publish_changes(payloads, f"{root}/channels", CHANGE_CHANNEL, run_id)
     return channels.read_channel(spark, f"{root}/channels", CHANGE_CHANNEL).select("channel", "forecast_id", "payload")

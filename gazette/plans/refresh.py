@@ -31,6 +31,7 @@ VALUES = ["description", "temperature"]
 NEW_ID_ORDER = ["forecast_date", "zone_id"]
 # Marker left in a pass's staging folder once everything the pass computes is written.
 READY = "_READY"
+QUARANTINE_SCHEMA = "seq bigint, zone_id bigint, forecast_date date, city string, reason string, message string"
 EVENTS_SCHEMA = (
     "op string, table_name string, zone_id bigint, forecast_id bigint, forecast_date date, "
     "recorded_at timestamp, new_description string, new_temperature int, run_date date"
@@ -101,7 +102,7 @@ def read_events(spark: SparkSession, store: RefreshStore) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, store: RefreshStore) -> DataFrame:
-    return spark.read.parquet(store.quarantine)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(store.quarantine)
 
 
 def run_refresh(

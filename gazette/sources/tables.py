@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette import schemas
+from gazette.session import path_exists, shared_root
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,12 +20,33 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.struct(name)).parquet(f"{tables_dir}/{name}.parquet")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write a table as parquet; with partitions, overwrite only the partitions written."""
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
+    """Write a table as parquet; with partitions, overwrite only the partitions written.
+
+    Returns the stored table, read with the schema that was written, so that a table
+    without rows reads as empty instead of having no schema to infer.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def merge_table(df: DataFrame, path: str, partition_by: str, key: str) -> DataFrame:
+    """Write rows by ``key``: they replace stored rows with their keys and leave all others.
+
+    Partitions that receive rows are rewritten with what they held for other keys.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        shared_root(spark)
+        df = df.checkpoint()
+        stored = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+        touched = stored.join(df.select(partition_by).distinct(), partition_by, "left_semi")
+        others = touched.join(df.select(key).distinct(), key, "left_anti").select(*df.columns)
+        df = df.unionByName(others).checkpoint()
+    return write_table(df, path, [partition_by])
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:

@@ -17,21 +17,22 @@ from pyspark.sql import functions as F
 from gazette.operators import changes as ch
 from gazette.plans.common import CHANGE_CHANNEL, Tables
 from gazette.plans.dispatch import DispatchStore, dispatch_bursts
-from gazette.session import job_dir, use_json_semantics
+from gazette.session import job_dir, path_exists, use_json_semantics
 from gazette.sources.tables import write_table
 from gazette.streaming.runner import drain, file_stream
 from gazette.streaming.state_debounce import OUTPUT_SCHEMA
 from gazette.streaming.stream_debounce import IDLE_MS, TRIGGER, burst_stream
 
 OUTBOX_COLUMNS = ["burst_first_at", "send_order", "name", "recipient", "sender", "subject", "error"]
+OUTBOX_SCHEMA = "burst_first_at timestamp, send_order bigint, name string, recipient string, sender string, subject string, error string"
 
 
 def dispatcher(spark: SparkSession, t: Tables, store: DispatchStore, bursts_path: str, channel: str):
     """The ``foreachBatch`` function: store the batch's bursts, then dispatch them."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch.withColumn("batch_id", F.lit(batch_id)), bursts_path, ["batch_id"])
-        closed = spark.read.parquet(bursts_path).where(F.col("batch_id") == F.lit(batch_id))
+        stored = write_table(batch.withColumn("batch_id", F.lit(batch_id)), bursts_path, ["batch_id"])
+        closed = stored.where(F.col("batch_id") == F.lit(batch_id))
         if closed.limit(1).count() == 0:
             return
         dispatch_bursts(spark, t, closed, store, channel, batch_id=batch_id)
@@ -72,7 +73,9 @@ def change_listener(spark: SparkSession, tables_dir: str, root: str | None = Non
     """Outbox rows of every burst on the change channel, one per member."""
     root = root or job_dir(spark, "change_listener")
     store = run_listener(spark, tables_dir, root, max_files=max_files)
-    return spark.read.parquet(store.outbox).select(*OUTBOX_COLUMNS)
+    if not path_exists(spark, store.outbox):  # no burst has closed yet
+        return spark.createDataFrame([], OUTBOX_SCHEMA)
+    return spark.read.schema(OUTBOX_SCHEMA).parquet(store.outbox).select(*OUTBOX_COLUMNS)
 
 
 def listener_bursts(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from datetime import datetime
 
@@ -12,14 +13,17 @@ from gazette import schemas
 
 
 def file_stream(spark: SparkSession, tables_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A table's parquet files read as a stream with the declared schema."""
-    reader = spark.readStream.schema(schemas.struct(table)).option("pathGlobFilter", f"{table}*.parquet")
+    """A table's parquet files read as a stream with the declared schema.
+
+    The path pattern takes single files as well as folders of part files.
+    """
+    reader = spark.readStream.schema(schemas.struct(table))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{tables_dir}/{table}*.parquet")
 
 
-def drain(query: StreamingQuery, idle_s: float = 0.0, timeout_s: float = 900.0) -> None:
+def drain(query: StreamingQuery, idle_s: float = 0.0, timeout_s: float = math.inf) -> None:
     """Run a query until its input is consumed, then until ``idle_s`` more seconds have
     passed in at least two further (empty) triggers, so processing-time timeouts fire;
     then stop it. ``processAllAvailable`` cannot be used here: a query with

@@ -24,21 +24,19 @@ QUIET_US = 2_000_000
 LATENESS_US = 5_000_000
 IDLE_MS = 2_000
 TRIGGER = "500 milliseconds"
-# Copies of a notification are exact, so deduplication state only needs to outlive the
-# disorder of the feed; this bounds it.
-DEDUP_DELAY = "10 minutes"
 
 
 def subscribe(notifications: DataFrame, channel: str) -> DataFrame:
-    """Distinct notifications of one channel (matched exactly): seq, received_at, payload."""
-    rows = notifications.where(F.col("channel") == F.lit(channel))
-    return rows.withWatermark("received_at", DEDUP_DELAY).dropDuplicates(["seq", "received_at"]).select(
-        "seq", "received_at", "payload"
-    )
+    """Notifications of one channel (matched exactly), copies included: seq, received_at, payload."""
+    return notifications.where(F.col("channel") == F.lit(channel)).select("seq", "received_at", "payload")
 
 
 def read_changes(spark: SparkSession, tables_dir: str, channel: str = CHANGE_CHANNEL, root: str | None = None) -> DataFrame:
-    """Subscribe to one channel of the notification stream; return every payload read."""
+    """Subscribe to one channel of the notification stream; return every payload read.
+
+    Copies of a notification are dropped when the payloads are read, however far apart
+    they came, so the stream keeps no state and drops nothing for being late.
+    """
     root = root or job_dir(spark, "read_changes")
     stream = subscribe(file_stream(spark, tables_dir, "notifications"), channel)
     q = (
@@ -49,7 +47,7 @@ def read_changes(spark: SparkSession, tables_dir: str, channel: str = CHANGE_CHA
         .start()
     )
     q.awaitTermination()
-    return spark.read.schema("seq bigint, received_at timestamp, payload string").parquet(f"{root}/payloads")
+    return spark.read.schema("seq bigint, received_at timestamp, payload string").parquet(f"{root}/payloads").dropDuplicates(["seq"])
 
 
 def burst_stream(notifications: DataFrame, quiet_us: int = QUIET_US, lateness_us: int = LATENESS_US, idle_ms: int = IDLE_MS) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette import schemas
+from gazette.schemas import CHANGE_EVENT
 from gazette.operators import changes as ch
 from gazette.operators import ingest
 from gazette.plans.common import CHANGE_CHANNEL, RUN_CLOCK, Tables
@@ -82,7 +83,7 @@ def commit_batch(spark: SparkSession, store: RefreshStore, batch_id: int) -> Non
     cols = [c for c, _ in schemas.columns("forecasts")]
     write_table(spark.read.schema(schemas.struct("forecasts")).parquet(p["state"]).select(*cols), store.state, ["forecast_date"])
     write_table(spark.read.schema(APPLIED_SCHEMA).parquet(p["applied"]), f"{store.root}/applied", ["forecast_date"])
-    written = spark.read.parquet(p["events"])
+    written = spark.read.schema(CHANGE_EVENT).parquet(p["events"])
     payloads = written.select("forecast_id", "op", "zone_id", "forecast_date", ch.payload(written).alias("payload"))
     channels.publish_changes(payloads, store.channels, CHANGE_CHANNEL, f"batch-{batch_id}")
     touch(spark, p["done"])
