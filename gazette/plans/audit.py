@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gazette import schemas
 from gazette.operators import constraints
 from gazette.plans.common import Tables
 from gazette.session import job_dir
-from gazette.sources.tables import conform, load_tables, write_table
+from gazette.sources.tables import conform, load_tables, read_table, write_table
 
 
 def load_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,3 +60,12 @@ def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     path = f"{job_dir(spark, 'constraint_audit')}/violations"
     return write_table(out, path, ["table_name"])
+
+
+def zone_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones whose offset label does not read like ``UTC+09:30`` or ``UTC-11``, as stored."""
+    label, limit = F.col("offset_label"), schemas.TEXT_LIMITS["zones"]["offset_label"]
+    chars = F.char_length(label)
+    # \z, unlike $, does not overlook a final newline.
+    wrong = read_table(spark, tables_dir, "zones").where(~label.rlike(r"\AUTC[+-][0-9]{2}(:[0-9]{2})?\z"))
+    return wrong.select(F.col("id").alias("zone_id"), "offset_label", chars.alias("chars"), (chars > limit).alias("too_long"))

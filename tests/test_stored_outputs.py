@@ -68,3 +68,18 @@ def test_listener_survives_a_batch_that_closes_no_burst(spark, scratch):
     handle(spark.createDataFrame([], schemas.BURST), 0)
     handle(spark.createDataFrame([(CHANGE_CHANNEL, DAY, DAY, DAY, 1)], schemas.BURST), 1)
     assert spark.read.parquet(store.outcomes).count() == 1
+
+
+def test_off_format_zone_labels(spark, scratch):
+    right = ["UTC-11", "UTC+09:30", "UTC+99", None]
+    wrong = ["utc+3", "UTC+05:45:00", "+09:30", "UTC\u221203", "", "UTC+01\n", " UTC+01"]
+    zones = [(i, label, None, None) for i, label in enumerate(right + wrong)]
+    got = audit.zone_label_audit(spark, clean_tables(spark, f"{scratch}/t", zones=zones)).collect()
+    assert sorted(tuple(r) for r in got) == [(i + 4, w, len(w), len(w) > 10) for i, w in enumerate(wrong)]
+
+
+def test_messages_per_mailbox(spark, scratch):
+    rows = [(1, "\u00cana@x.org"), (2, "\u00eana@X.org"), (2, "\u00eana@X.org"), (3, " a@x.org"), (4, None)]
+    spark.createDataFrame(rows, "member_id bigint, recipient string").write.parquet(f"{scratch}/outbox.parquet")
+    got = sorted(tuple(r) for r in dispatch.outbox_by_address(spark, scratch).collect())
+    assert got == [(" a@x.org", 1, 1, [3], 1), ("\u00eana@x.org", 3, 2, [1, 2], 2)]
