@@ -41,5 +41,9 @@ def utc_date(ts: Column) -> Column:
 
 def iso_utc(ts: Column) -> Column:
     """ISO 8601 text of an instant in UTC with microseconds, e.g. 2026-12-15T08:00:00.000000+00:00."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.concat(F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+    return F.concat(F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+
+
+def utc_wall_clock(ts: Column) -> Column:
+    """An instant as UTC wall-clock time without zone, whatever the session time zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))

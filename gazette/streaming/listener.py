@@ -1,16 +1,16 @@
 """The change listener: notifications on one channel, debounced, each burst dispatched.
 
-Two queries read the notification stream. One keeps every decoded payload, invalid
-ones wrapped rather than dropped. The other debounces the channel with checkpointed
-state per channel and hands each micro-batch of closed bursts to ``foreachBatch``,
-which appends them to a bursts table and dispatches them: one bulletin rendered per
-edition date from the current tables and stored once per burst, outbox rows pointing
-to it, and one dispatch log row per burst. Every output of a batch is written under
-its batch id and overwritten, so a replayed batch adds nothing.
+Every payload is decoded and kept, invalid ones wrapped rather than dropped. The channel is
+debounced, and whatever bursts a step closes are dispatched: one bulletin rendered per
+edition date from the current tables and stored once per burst, outbox rows pointing to it,
+and one message per burst in the run log. Outputs are written under the step's number and
+overwritten, so a replayed step adds nothing.
 """
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,55 +18,64 @@ from gazette.operators import changes as ch
 from gazette.plans.common import CHANGE_CHANNEL, Tables
 from gazette.plans.dispatch import DispatchStore, dispatch_bursts
 from gazette.session import job_dir, path_exists, use_json_semantics
-from gazette.sources.tables import write_table
-from gazette.streaming.runner import drain, file_stream
-from gazette.streaming.state_debounce import OUTPUT_SCHEMA
-from gazette.streaming.stream_debounce import IDLE_MS, TRIGGER, burst_stream
+from gazette.sources import runlog
+from gazette.streaming.bursts import Debouncer, OnClosed
+from gazette.streaming.source import file_stream
 
 OUTBOX_COLUMNS = ["burst_first_at", "send_order", "name", "recipient", "sender", "subject", "error"]
 OUTBOX_SCHEMA = "burst_first_at timestamp, send_order bigint, name string, recipient string, sender string, subject string, error string"
+DISPATCH_LOG_SCHEMA = "burst_first_at timestamp, logged_at timestamp, message string, batch_id bigint"
+
+
+def run_log(root: str) -> str:
+    """Where a listener with this root folder, and refreshes that share its log, write messages."""
+    return f"{root}/log"
 
 
-def dispatcher(spark: SparkSession, t: Tables, store: DispatchStore, bursts_path: str, channel: str):
-    """The ``foreachBatch`` function: store the batch's bursts, then dispatch them."""
+def dispatcher(spark: SparkSession, t: Tables, root: str, channel: str) -> OnClosed:
+    """Dispatches the bursts that a step closed and logs their outcomes."""
+    store = DispatchStore(f"{root}/dispatch")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = write_table(batch.withColumn("batch_id", F.lit(batch_id)), bursts_path, ["batch_id"])
-        closed = stored.where(F.col("batch_id") == F.lit(batch_id))
-        if closed.limit(1).count() == 0:
+    def handle(closed: DataFrame, step: int) -> None:
+        if closed.isEmpty():
             return
-        dispatch_bursts(spark, t, closed, store, channel, batch_id=batch_id)
+        dispatch_bursts(spark, t, closed, store, channel, batch_id=step)
+        written = spark.read.schema(DISPATCH_LOG_SCHEMA).parquet(store.log).where(F.col("batch_id") == step)
+        runlog.append_log(spark, runlog.stored_log(spark, t.dir), run_log(root), written, f"listener-{step}", F.col("logged_at"), ["burst_first_at"])
 
     return handle
 
 
-def run_listener(spark: SparkSession, tables_dir: str, root: str, channel: str = CHANGE_CHANNEL, max_files: int | None = None) -> DispatchStore:
-    """Run both listener queries over the notification stream until drained and idle."""
+def channel_debouncer(spark: SparkSession, tables_dir: str, root: str, channel: str = CHANGE_CHANNEL) -> Debouncer:
+    """The listener's debouncer: bursts of one channel, dispatched as they close."""
     use_json_semantics(spark)
-    t = Tables(spark, tables_dir)
-    store = DispatchStore(f"{root}/dispatch")
-    source = file_stream(spark, tables_dir, "notifications", max_files)
-    mine = source.where(F.col("channel") == F.lit(channel))
+    return Debouncer(spark, f"{root}/bursts", dispatcher(spark, Tables(spark, tables_dir), root, channel))
 
-    decoded = ch.decoded_columns(mine, ["seq", "channel", "received_at"])
-    audit = (
-        decoded.writeStream.format("parquet")
+
+def listen(
+    spark: SparkSession, tables_dir: str, root: str, stop: threading.Event, channel: str = CHANGE_CHANNEL, max_files: int | None = None
+) -> None:
+    """Listen until ``stop`` is set, through idle spells; started again, it goes on where it stopped."""
+    source = file_stream(spark, tables_dir, "notifications", max_files).where(F.col("channel") == channel)
+    channel_debouncer(spark, tables_dir, root, channel).listen(source, stop)
+
+
+def run_listener(spark: SparkSession, tables_dir: str, root: str, channel: str = CHANGE_CHANNEL, max_files: int | None = None) -> DispatchStore:
+    """Dispatch every burst of the notifications that wait, then return."""
+    mine = file_stream(spark, tables_dir, "notifications", max_files).where(F.col("channel") == channel)
+    debouncer = channel_debouncer(spark, tables_dir, root, channel)
+    decoded = (
+        ch.decoded_columns(mine, ["seq", "channel", "received_at"])
+        .writeStream.format("parquet")
         .option("path", f"{root}/decoded")
         .option("checkpointLocation", f"{root}/checkpoint_decoded")
         .trigger(availableNow=True)
         .start()
     )
-    bursts = (
-        burst_stream(mine)
-        .writeStream.foreachBatch(dispatcher(spark, t, store, f"{root}/bursts", channel))
-        .option("checkpointLocation", f"{root}/checkpoint_bursts")
-        .outputMode("append")
-        .trigger(processingTime=TRIGGER)
-        .start()
-    )
-    audit.awaitTermination()
-    drain(bursts, idle_s=IDLE_MS / 1000)
-    return store
+    debouncer.take(mine)
+    debouncer.flush()
+    decoded.awaitTermination()
+    return DispatchStore(f"{root}/dispatch")
 
 
 def change_listener(spark: SparkSession, tables_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -78,6 +87,8 @@ def change_listener(spark: SparkSession, tables_dir: str, root: str | None = Non
     return spark.read.schema(OUTBOX_SCHEMA).parquet(store.outbox).select(*OUTBOX_COLUMNS)
 
 
-def listener_bursts(spark: SparkSession, root: str) -> DataFrame:
-    """Bursts the listener closed, as appended per batch."""
-    return spark.read.schema(OUTPUT_SCHEMA + ", batch_id long").parquet(f"{root}/bursts")
+def listener_log(spark: SparkSession, tables_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """The run log after the listener has dispatched every burst: stored rows and one per burst."""
+    root = root or job_dir(spark, "listener_log")
+    run_listener(spark, tables_dir, root, max_files=max_files)
+    return runlog.full_log(spark, runlog.stored_log(spark, tables_dir), run_log(root))

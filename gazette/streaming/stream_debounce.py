@@ -1,29 +1,18 @@
 """Streaming jobs over the notification feed: subscribe to a channel, and debounce it.
 
-Every query checkpoints below the job's folder and writes through the exactly-once
-parquet file sink, so a restart with the same folder neither loses nor repeats rows.
+Every query checkpoints below the job's folder, so a restart with the same folder neither
+loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-import time
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gazette.plans.common import CHANGE_CHANNEL
-from gazette.session import job_dir, ship_package
-from gazette.streaming.runner import drain, file_stream
-from gazette.streaming.state_debounce import OUTPUT_SCHEMA, debounced
-
-QUIET_US = 2_000_000
-# Notifications may arrive up to 5 s behind rows that arrived before them.
-LATENESS_US = 5_000_000
-IDLE_MS = 2_000
-TRIGGER = "500 milliseconds"
+from gazette.session import job_dir
+from gazette.streaming.bursts import Debouncer
+from gazette.streaming.source import file_stream
 
 
 def subscribe(notifications: DataFrame, channel: str) -> DataFrame:
@@ -50,72 +39,12 @@ def read_changes(spark: SparkSession, tables_dir: str, channel: str = CHANGE_CHA
     return spark.read.schema("seq bigint, received_at timestamp, payload string").parquet(f"{root}/payloads").dropDuplicates(["seq"])
 
 
-def burst_stream(notifications: DataFrame, quiet_us: int = QUIET_US, lateness_us: int = LATENESS_US, idle_ms: int = IDLE_MS) -> DataFrame:
-    """Closed bursts per channel of a notification stream, each emitted once."""
-    return debounced(notifications.select("channel", "seq", "received_at"), quiet_us, lateness_us, idle_ms)
-
-
-def start_debounce(notifications: DataFrame, root: str, idle_ms: int = IDLE_MS):
-    """Start debouncing a notification stream into ``<root>/bursts``; returns the query.
-
-    Restarting with the same ``root`` resumes from the checkpointed burst state.
-    """
-    return (
-        burst_stream(notifications, idle_ms=idle_ms)
-        .writeStream.format("parquet")
-        .option("path", f"{root}/bursts")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .outputMode("append")
-        .trigger(processingTime=TRIGGER)
-        .start()
-    )
-
-
-def read_bursts(spark: SparkSession, root: str) -> DataFrame:
-    """Bursts appended so far to ``<root>/bursts``."""
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{root}/bursts").withColumn("events", F.col("events").cast("bigint"))
-
-
-def run_debounce(spark: SparkSession, notifications: DataFrame, root: str, idle_ms: int = IDLE_MS) -> DataFrame:
-    """Debounce a notification stream into ``<root>/bursts`` until it drains and idles."""
-    drain(start_debounce(notifications, root, idle_ms), idle_s=idle_ms / 1000)
-    return read_bursts(spark, root)
-
-
 def debounce_stream(spark: SparkSession, tables_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Bursts of the notification stream per channel, state checkpointed across restarts."""
-    root = root or job_dir(spark, "debounce_stream")
-    return run_debounce(spark, file_stream(spark, tables_dir, "notifications", max_files), root)
-
-
-def _clock(seconds: list[float]) -> pd.DatetimeIndex:
-    return pd.to_datetime([round(x * 1_000_000) for x in seconds], unit="us", utc=True)
-
-
-def arrival_state(quiet_s: float):
-    """State function debouncing by arrival on this process's clock, as a listener does."""
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        now = time.time()
-        first, last, n = state.get if state.exists else (now, now, 0)
-        if state.hasTimedOut:
-            state.remove()
-            yield pd.DataFrame(
-                {
-                    "channel": [key[0]],
-                    "first_at": _clock([first]),
-                    "last_at": _clock([last]),
-                    "closed_at": _clock([now]),
-                    "events": [int(n)],
-                }
-            )
-            return
-        arrived = sum(len(pdf.drop_duplicates("seq")) for pdf in batches)
-        if arrived:
-            state.update((first if n else now, now, n + arrived))
-            state.setTimeoutDuration(int(quiet_s * 1000))
-
-    return step
+    debouncer = Debouncer(spark, root or job_dir(spark, "debounce_stream"))
+    debouncer.take(file_stream(spark, tables_dir, "notifications", max_files))
+    debouncer.flush()
+    return debouncer.bursts()
 
 
 def debounce_processing_time(spark: SparkSession, tables_dir: str, quiet_s: float = 2.0, root: str | None = None) -> DataFrame:
@@ -123,19 +52,13 @@ def debounce_processing_time(spark: SparkSession, tables_dir: str, quiet_s: floa
 
     Times are the listener's clock, so results depend on when rows arrive.
     """
-    root = root or job_dir(spark, "debounce_processing_time")
-    ship_package(spark)
-    rows = file_stream(spark, tables_dir, "notifications").select("channel", "seq")
-    bursts = rows.groupBy("channel").applyInPandasWithState(
-        arrival_state(quiet_s), OUTPUT_SCHEMA, "first double, last double, n long", "append", GroupStateTimeout.ProcessingTimeTimeout
-    )
-    q = (
-        bursts.writeStream.format("parquet")
-        .option("path", f"{root}/bursts")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .outputMode("append")
-        .trigger(processingTime=TRIGGER)
-        .start()
+    debouncer = Debouncer(
+        spark,
+        root or job_dir(spark, "debounce_processing_time"),
+        timed_by=F.current_timestamp(),
+        quiet_us=round(quiet_s * 1_000_000),
+        lateness_us=0,
     )
-    drain(q, idle_s=quiet_s)
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{root}/bursts")
+    debouncer.take(file_stream(spark, tables_dir, "notifications"))
+    debouncer.flush()
+    return debouncer.bursts()

@@ -21,18 +21,20 @@ from gazette.schemas import CHANGE_EVENT
 from gazette.operators import changes as ch
 from gazette.operators import ingest
 from gazette.plans.common import CHANGE_CHANNEL, RUN_CLOCK, Tables
-from gazette.plans.refresh import KEYS, NEW_ID_ORDER, VALUES, RefreshStore, read_state, seed_state
+from gazette.plans.refresh import KEYS, NEW_ID_ORDER, QUARANTINE_SCHEMA, VALUES, RefreshStore, read_state, seed_state
 from gazette.session import job_dir, path_exists, touch, use_json_semantics
-from gazette.sources import channels
+from gazette.sources import channels, runlog
 from gazette.sources.tables import write_table
-from gazette.streaming.runner import file_stream
+from gazette.streaming.source import file_stream
 
+REJECTS_SCHEMA = f"{QUARANTINE_SCHEMA}, batch_id int"
 APPLIED_SCHEMA = "zone_id bigint, seq bigint, forecast_date date"
 
 
 def _paths(store: RefreshStore, batch_id: int) -> dict[str, str]:
     b = f"{store.root}/batches/{batch_id}"
     return {
+        "rejects": f"{store.quarantine}/batch_id={batch_id}",
         "state": f"{b}/state",
         "applied": f"{b}/applied",
         "events": f"{b}/events",
@@ -52,7 +54,11 @@ def stage_batch(spark: SparkSession, store: RefreshStore, landed: DataFrame, zon
     """Compute a batch's next partitions, applied seqs, rejects and events, and stage them."""
     p = _paths(store, batch_id)
     checked = ingest.with_zone_check(ingest.parse_responses(landed), zones)
-    write_table(ingest.reject_log(checked).withColumn("batch_id", F.lit(batch_id)), store.quarantine, ["batch_id"])
+    rejects = ingest.reject_log(checked)
+    if path_exists(spark, store.quarantine):  # copies of a response may come in several batches
+        earlier = spark.read.schema(REJECTS_SCHEMA).parquet(store.quarantine).where(F.col("batch_id") < batch_id)
+        rejects = rejects.join(earlier.select("seq"), "seq", "left_anti")
+    write_table(rejects, p["rejects"])
     best = ch.winners(ingest.accepted(checked), KEYS, VALUES)
     applied = _applied(spark, store)
     prior = applied.select(*KEYS, F.col("seq").alias("__prior"))
@@ -77,19 +83,30 @@ def stage_batch(spark: SparkSession, store: RefreshStore, landed: DataFrame, zon
     touch(spark, p["staged"])
 
 
-def commit_batch(spark: SparkSession, store: RefreshStore, batch_id: int) -> None:
-    """Swap a staged batch's partitions in, then publish its events."""
+def messages(rejects: DataFrame, events: DataFrame) -> DataFrame:
+    """Log messages of a refresh: one per rejected response and one per inserted row."""
+    inserted = events.where("op = 'INSERT'")
+    text = F.concat(F.lit("New forecast for zone id: "), F.col("zone_id").cast("string"))
+    return rejects.select(F.lit("reject").alias("kind"), "zone_id", "forecast_date", "message").unionByName(
+        inserted.select(F.lit("insert").alias("kind"), "zone_id", "forecast_date", text.alias("message"))
+    )
+
+
+def commit_batch(spark: SparkSession, store: RefreshStore, batch_id: int, stored_log: DataFrame, now: dt.datetime) -> None:
+    """Swap a staged batch's partitions in, log its rejects and inserts, then publish its events."""
     p = _paths(store, batch_id)
     cols = [c for c, _ in schemas.columns("forecasts")]
     write_table(spark.read.schema(schemas.struct("forecasts")).parquet(p["state"]).select(*cols), store.state, ["forecast_date"])
     write_table(spark.read.schema(APPLIED_SCHEMA).parquet(p["applied"]), f"{store.root}/applied", ["forecast_date"])
     written = spark.read.schema(CHANGE_EVENT).parquet(p["events"])
+    logged = messages(spark.read.schema(QUARANTINE_SCHEMA).parquet(p["rejects"]), written)
+    runlog.append_log(spark, stored_log, store.log, logged, f"batch-{batch_id}", now, ["kind", "forecast_date", "zone_id"])
     payloads = written.select("forecast_id", "op", "zone_id", "forecast_date", ch.payload(written).alias("payload"))
     channels.publish_changes(payloads, store.channels, CHANGE_CHANNEL, f"batch-{batch_id}")
     touch(spark, p["done"])
 
 
-def refresher(spark: SparkSession, store: RefreshStore, zones: DataFrame, now: dt.datetime):
+def refresher(spark: SparkSession, store: RefreshStore, zones: DataFrame, stored_log: DataFrame, now: dt.datetime):
     """The ``foreachBatch`` function of the streaming refresh."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -101,7 +118,7 @@ def refresher(spark: SparkSession, store: RefreshStore, zones: DataFrame, now: d
             write_table(batch, landed_path)
             landed = spark.read.schema(schemas.struct("responses")).parquet(landed_path)
             stage_batch(spark, store, landed, zones, batch_id, now)
-        commit_batch(spark, store, batch_id)
+        commit_batch(spark, store, batch_id, stored_log, now)
 
     return handle
 
@@ -114,7 +131,7 @@ def run_stream_refresh(spark: SparkSession, tables_dir: str, store: RefreshStore
         seed_state(t.forecasts, store)
     q = (
         file_stream(spark, tables_dir, "responses", max_files)
-        .writeStream.foreachBatch(refresher(spark, store, t.zones, now))
+        .writeStream.foreachBatch(refresher(spark, store, t.zones, runlog.stored_log(spark, t.dir), now))
         .option("checkpointLocation", f"{store.root}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -127,3 +144,13 @@ def refresh_stream(spark: SparkSession, tables_dir: str, root: str | None = None
     store = RefreshStore(root or job_dir(spark, "refresh_stream"))
     run_stream_refresh(spark, tables_dir, store, max_files=max_files)
     return read_state(spark, store)
+
+
+def refresh_stream_log(spark: SparkSession, tables_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Messages the streaming refresh adds to the run log, with the zone and date they are about."""
+    store = RefreshStore(root or job_dir(spark, "refresh_stream_log"))
+    run_stream_refresh(spark, tables_dir, store, max_files=max_files)
+    if not path_exists(spark, store.quarantine):  # no response has come yet
+        return spark.createDataFrame([], "kind string, zone_id bigint, forecast_date date, message string")
+    events = spark.read.schema(CHANGE_EVENT).parquet(f"{store.root}/batches/*/events")
+    return messages(spark.read.schema(REJECTS_SCHEMA).parquet(store.quarantine), events)

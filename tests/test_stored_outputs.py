@@ -62,12 +62,11 @@ def test_dispatching_a_burst_leaves_others_of_its_day(spark, scratch):
 
 
 def test_listener_survives_a_batch_that_closes_no_burst(spark, scratch):
-    store = dispatch.DispatchStore(f"{scratch}/store")
-    tables = Tables(spark, clean_tables(spark, f"{scratch}/t"))
-    handle = listener.dispatcher(spark, tables, store, f"{scratch}/bursts", CHANGE_CHANNEL)
+    root = f"{scratch}/out"
+    handle = listener.dispatcher(spark, Tables(spark, clean_tables(spark, f"{scratch}/t")), root, CHANGE_CHANNEL)
     handle(spark.createDataFrame([], schemas.BURST), 0)
     handle(spark.createDataFrame([(CHANGE_CHANNEL, DAY, DAY, DAY, 1)], schemas.BURST), 1)
-    assert spark.read.parquet(store.outcomes).count() == 1
+    assert spark.read.parquet(dispatch.DispatchStore(f"{root}/dispatch").outcomes).count() == 1
 
 
 def test_off_format_zone_labels(spark, scratch):

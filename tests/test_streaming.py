@@ -5,14 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+import threading
 import time
 from collections import Counter
 
 import pyarrow.parquet as pq
 
 from gazette.plans import dispatch, refresh
+from gazette.sources import runlog
 from gazette.streaming import listener, stream_debounce, stream_refresh
-from gazette.streaming.runner import drain, file_stream
+from gazette.streaming.bursts import Debouncer
+from gazette.streaming.source import file_stream
 
 T0 = dt.datetime(2026, 12, 15, 8, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -35,7 +38,7 @@ def test_stream_bursts_equal_batch_bursts_across_batches(spark, sf001, scratch):
     feed = os.path.join(scratch, "feed")
     os.makedirs(feed)
     split_table(sf001, "notifications", feed, 4, "seq")
-    got = stream_debounce.run_debounce(spark, file_stream(spark, feed, "notifications", max_files=1), os.path.join(scratch, "out"))
+    got = stream_debounce.debounce_stream(spark, feed, os.path.join(scratch, "out"), max_files=1)
     want = dispatch.debounce(spark, sf001)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
@@ -59,17 +62,40 @@ def test_restart_mid_burst_emits_it_once(spark, scratch):
     os.makedirs(feed)
     # Made-up events: a burst that straddles the restart, one copy, and a later burst.
     _write_events(f"{feed}/notifications-000.parquet", [(1, "c", 0.0), (2, "c", 1.0), (3, "c", 1.5)])
-    q = stream_debounce.start_debounce(file_stream(spark, feed, "notifications"), out, idle_ms=30_000)
-    drain(q, idle_s=0)
+    debouncer = Debouncer(spark, out)
+    debouncer.take(file_stream(spark, feed, "notifications"))
+    assert debouncer.bursts().count() == 0
     time.sleep(0.1)
     _write_events(f"{feed}/notifications-001.parquet", [(3, "c", 1.5), (4, "c", 3.0), (5, "c", 10.0)])
-    q = stream_debounce.start_debounce(file_stream(spark, feed, "notifications"), out, idle_ms=3_000)
-    drain(q, idle_s=3)
-    got = sorted((r.first_at, r.events) for r in stream_debounce.read_bursts(spark, out).collect())
+    got = sorted((r.first_at, r.events) for r in stream_debounce.debounce_stream(spark, feed, out).collect())
     base = T0.replace(tzinfo=None)
     assert got == [(base, 4), (base + dt.timedelta(seconds=10), 1)]
 
 
+def test_burst_over_many_batches_comes_out_once_and_whole(spark, scratch):
+    # Made-up events: one burst of channel a with late rows, other channels in between.
+    for k in range(6):
+        _write_events(f"{scratch}/notifications-{k}.parquet", [(2 * k, "a", [1.5, 0.0, 3.0, 4.5, 3.0, 6.0][k]), (2 * k + 1, "b", 5.0 * k)])
+        time.sleep(0.05)
+    got = stream_debounce.debounce_stream(spark, scratch, f"{scratch}/out", max_files=1).collect()
+    seen = Counter((r.channel, (r.last_at - r.first_at).total_seconds(), r.events) for r in got)
+    assert seen == {("a", 6.0, 6): 1, ("b", 0.0, 1): 6}
+
+
+def test_events_after_their_burst_closed_are_kept(spark, scratch):
+    for k, at in enumerate([0.0, 100.0, 1.0]):
+        _write_events(f"{scratch}/notifications-{k}.parquet", [(k, "a", at)])
+        time.sleep(0.05)
+    got = stream_debounce.debounce_stream(spark, scratch, f"{scratch}/out", max_files=1).collect()
+    assert sorted((r.first_at - T0.replace(tzinfo=None)).total_seconds() for r in got) == [0.0, 1.0, 100.0]
+
+
+def test_arrival_debounce_counts_each_notification_once(spark, scratch):
+    _write_events(f"{scratch}/notifications-0.parquet", [(1, "a", 0.0), (2, "a", 900.0), (2, "a", 900.0), (3, "b", 5.0)])
+    got = stream_debounce.debounce_processing_time(spark, scratch, root=f"{scratch}/out").collect()
+    assert {(r.channel, r.events) for r in got} == {("a", 2), ("b", 1)}
+
+
 def values(rows) -> Counter:
     """Rows without their ids, whose new values are open."""
     return Counter((r.zone_id, r.description, r.temperature, r.forecast_date) for r in rows)
@@ -98,3 +124,33 @@ def test_listener_outbox_equals_batch_outbox(spark, sf001, scratch):
     got = listener.change_listener(spark, feed, root=os.path.join(scratch, "listen"), max_files=1)
     want = dispatch.build_outbox(spark, sf001)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_listener_runs_until_stopped_and_logs_each_burst(spark, sf001, scratch):
+    copy_tables(sf001, scratch, ["zones", "forecasts", "zone_info", "members", "logs"])
+    _write_events(f"{scratch}/notifications-0.parquet", [(1, "forecast_changes", 0.0), (2, "other", 1.0)])
+    stop, root = threading.Event(), f"{scratch}/out"
+    thread = threading.Thread(target=listener.listen, args=(spark, scratch, root, stop))
+    thread.start()
+
+    def logged() -> list[str]:
+        return [r.message for r in runlog.run_rows(spark, listener.run_log(root)).collect()]
+
+    def wait_for(n: int) -> None:
+        until = time.monotonic() + 90
+        while len(logged()) < n and time.monotonic() < until:
+            time.sleep(0.5)
+
+    try:
+        wait_for(1)
+        _write_events(f"{scratch}/notifications-1.parquet", [(3, "forecast_changes", 60.0)])
+        wait_for(2)
+        assert thread.is_alive()
+    finally:
+        stop.set()
+        thread.join()
+    assert len(logged()) == 2 and all(m.startswith("Email dispatch") for m in logged())
+    # Started again over the same folder, it repeats nothing.
+    log = listener.listener_log(spark, scratch, root).collect()
+    assert len(log) == pq.read_table(f"{scratch}/logs.parquet").num_rows + 2
+    assert len({r.id for r in log}) == len(log)
