@@ -143,3 +143,30 @@ def apply_defaults(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
     """Fill columns the input omits with their defaults; a present column, NULLs included, is kept."""
     missing = {name: value for name, value in defaults.items() if name not in df.columns}
     return df.withColumns(missing) if missing else df
+
+
+def over_limit(limits: dict[str, int]) -> Column:
+    """'too_long' for rows with a text over its limit, else NULL."""
+    over = reduce(lambda a, b: a | b, [F.coalesce(code_points(F.col(c)) > n, F.lit(False)) for c, n in limits.items()], F.lit(False))
+    return F.when(over, F.lit("too_long"))
+
+
+def without_parent(checked: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
+    """Set ``reason`` of yet faultless rows whose non-NULL foreign key has no parent.
+
+    Only the distinct keys meet the parents; the orphans among them are few.
+    """
+    keys = checked.where(F.col(fk).isNotNull()).select(fk).distinct()
+    orphans = keys.join(parent.select(F.col(pk).alias(fk)), fk, "left_anti").withColumn("__orphan", F.lit("missing_parent"))
+    return checked.join(orphans, fk, "left").select(
+        *[F.coalesce("reason", "__orphan").alias(c) if c == "reason" else c for c in checked.columns]
+    )
+
+
+def superseded(checked: DataFrame, keys: list[str], id_col: str = "id") -> DataFrame:
+    """Set ``reason`` of yet faultless rows whose non-NULL key a faultless row with a higher id holds."""
+    last = repeated_keys(checked.where("reason IS NULL"), keys, id_col).select(*keys, F.col("max_id").alias("__last"))
+    older = F.when(F.col(id_col) < F.col("__last"), F.lit("duplicate_key"))
+    return checked.join(last, keys, "left").select(
+        *[F.coalesce(F.col("reason"), older).alias(c) if c == "reason" else c for c in checked.columns]
+    )

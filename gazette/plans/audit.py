@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,3 +71,46 @@ def zone_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     # \z, unlike $, does not overlook a final newline.
     wrong = read_table(spark, tables_dir, "zones").where(~label.rlike(r"\AUTC[+-][0-9]{2}(:[0-9]{2})?\z"))
     return wrong.select(F.col("id").alias("zone_id"), "offset_label", chars.alias("chars"), (chars > limit).alias("too_long"))
+
+
+def constrained_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the stored tables under their constraints; returns the refused rows and why.
+
+    Admitted rows are written unchanged in the declared schemas, refused ones complete to a
+    quarantine. The reason is the first of too_long, missing_parent and duplicate_key.
+    """
+    t, root = Tables(spark, tables_dir), job_dir(spark, "constrained_load")
+    admitted, refused = {}, []
+    for name in schemas.STORED_TABLES:  # zones come first, as the others refer to them
+        rows = conform(getattr(t, name), name)
+        checked = rows.withColumn("reason", constraints.over_limit(schemas.TEXT_LIMITS.get(name, {})))
+        if name in ("zone_info", "forecasts"):
+            checked = constraints.without_parent(checked, "zone_id", admitted["zones"], "id")
+        if name == "forecasts":
+            checked = constraints.superseded(checked, ["zone_id", "forecast_date"])
+        checked = write_table(checked, f"{root}/checked/{name}")
+        admitted[name] = write_table(checked.where("reason IS NULL").select(*rows.columns), f"{root}/admitted/{name}")
+        bad = write_table(checked.where("reason IS NOT NULL"), f"{root}/quarantine/{name}")
+        refused.append(bad.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"), "reason"))
+    return reduce(DataFrame.unionByName, refused)
+
+
+def log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of the run log: new forecasts, fetch failures, mailings, recipients and failed mailings."""
+    message = F.col("message")
+    kinds = {
+        "inserts": "New forecast for zone id: ",
+        "fetch_errors": "Error fetching weather for ",
+        "dispatches": "Email dispatch completed. Recipients: ",
+        "failed_dispatches": "Email dispatch failed: ",
+    }
+    kind = F.coalesce(*[F.when(message.startswith(start), F.lit(name)) for name, start in kinds.items()], F.lit("other"))
+    number = F.substring(message, len(kinds["dispatches"]) + 1, 2**31 - 1)
+    sent = F.when((F.col("kind") == "dispatches") & number.rlike(r"\A[0-9]+\z"), number.try_cast("bigint"))
+    rows = Tables(spark, tables_dir).logs.select("message", F.to_date("logged_at").alias("log_date"), kind.alias("kind"))
+    count = {name: F.count_if(F.col("kind") == name).alias(name) for name in [*kinds, "other"]}
+    return rows.groupBy("log_date").agg(
+        count["inserts"], count["fetch_errors"], count["dispatches"],
+        F.coalesce(F.sum(sent), F.lit(0)).cast("bigint").alias("recipients"),
+        count["failed_dispatches"], count["other"],
+    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gazette.operators import latest, report
 from gazette.plans.common import EDITION_RANGE, RUN_DATE, SECTION_RANGE, Tables, date_span
@@ -106,3 +107,29 @@ def latest_per_zone_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One stored forecast per zone and date, the highest id."""
     return latest.forecast_per_zone_date(Tables(spark, tables_dir).forecasts)
 
+
+def edition_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What edits to the forecast table changed in each edition; those editions are issued again."""
+    t = Tables(spark, tables_dir)
+
+    def shown(forecasts: DataFrame, state: str) -> DataFrame:
+        return (
+            latest.forecast_per_zone_date(forecasts)
+            .join(t.zones.select(F.col("id").alias("zone_id")), "zone_id", "left_semi")
+            .join(t.zone_info.select("zone_id"), "zone_id", "left_semi")
+            .select(
+                F.col("forecast_date").alias("edition_date"), "zone_id", F.lit(True).alias(state),
+                F.col("description").alias(f"{state}_description"), F.col("temperature").alias(f"{state}_temperature"),
+            )
+        )
+
+    both = shown(t.forecasts, "old").join(shown(t.forecasts_next, "new"), ["edition_date", "zone_id"], "full_outer")
+    same = F.col("old_description").eqNullSafe(F.col("new_description")) & F.col("old_temperature").eqNullSafe(F.col("new_temperature"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~same, "changed")
+    columns = ["old_description", "old_temperature", "new_description", "new_temperature"]
+    found = both.select("edition_date", "zone_id", change.alias("change"), *columns).where("change IS NOT NULL")
+    root = job_dir(spark, "edition_corrections")
+    corrections = write_table(found, f"{root}/corrections")
+    dates = [r[0] for r in corrections.select("edition_date").distinct().collect()]
+    write_table(bulletins(spark, t.replacing(forecasts=t.forecasts_next), dates), f"{root}/bulletins", ["edition_date"])
+    return corrections

@@ -37,3 +37,9 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.dir, name)
+
+    def replacing(self, **tables: DataFrame) -> Tables:
+        """The same tables but for those given."""
+        changed = Tables(self.spark, self.dir)
+        changed.__dict__.update(tables)
+        return changed

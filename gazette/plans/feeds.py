@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gazette.functions.text import utc_date
@@ -130,3 +130,37 @@ def payload_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("kind") == "raw").alias("raw_count"),
         F.count_if(F.col("kind") == "json").alias("json_count"),
     )
+
+
+def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken stretches of run dates on which a zone got no usable weather.
+
+    Each served date ends the stretch after the served date before it; the days around the
+    run dates count as served. So a zone needs one row per date with responses, at most.
+    """
+    t = Tables(spark, tables_dir)
+    first, last = t.responses.agg(F.min("forecast_date"), F.max("forecast_date")).first()
+    days = (
+        ingest.parse_responses(t.responses)
+        .groupBy("zone_id", "forecast_date")
+        .agg(F.bool_or(F.col("reason").isNull()).alias("served"), F.count("*").alias("failed"))
+    )
+    around = F.array(F.date_sub(F.lit(first).cast("date"), 1), F.date_add(F.lit(last).cast("date"), 1))
+    edges = t.zones.where(F.lit(first is not None)).select(
+        F.col("id").alias("zone_id"), F.explode(around).alias("forecast_date"), F.lit(True).alias("served"), F.lit(0).alias("failed")
+    )
+    before = Window.partitionBy("zone_id").orderBy("forecast_date").rowsBetween(Window.unboundedPreceding, -1)
+    known = days.join(t.zones.select(F.col("id").alias("zone_id")), "zone_id", "left_semi").unionByName(edges)
+    stretches = (
+        known.withColumn("after", F.max(F.when(F.col("served"), F.col("forecast_date"))).over(before))
+        .where("after IS NOT NULL")
+        .groupBy("zone_id", "after")
+        .agg(
+            F.date_sub(F.max(F.when(F.col("served"), F.col("forecast_date"))), 1).alias("last_date"),
+            F.sum(F.when(~F.col("served"), F.col("failed")).otherwise(0)).alias("failed"),
+        )
+    )
+    length = F.date_diff("last_date", "after").cast("bigint")
+    return stretches.where(length > 0).select(
+        "zone_id", F.date_add("after", 1).alias("first_date"), "last_date", length.alias("days"), "failed"
+    )
