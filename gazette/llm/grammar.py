@@ -161,6 +161,17 @@ class _Encoder:
         return [np.frombuffer(b"".join(map(self._known.__getitem__, parts)), "<u4") for parts in split]
 
 
+_LOADED: dict[str, _Encoder] = {}
+
+
+def _load(file_text: str) -> _Encoder:
+    """The encoder of a tokenizer file, kept with what it has seen for a Python worker's next tasks."""
+    if file_text not in _LOADED:
+        _LOADED.clear()
+        _LOADED[file_text] = _Encoder(file_text)
+    return _LOADED[file_text]
+
+
 def write_grammars(docs: DataFrame, path: str, file_text: str, end_id: int = END_ID) -> None:
     """Encode documents and write them to ``path`` as grammar shards in ascending doc_id.
 
@@ -176,7 +187,7 @@ def write_grammars(docs: DataFrame, path: str, file_text: str, end_id: int = END
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
-        encoder, part, shard = _Encoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, shard = _load(shared.value), TaskContext.get().partitionId(), 0
         keys, held, size = [], [], 0
 
         def flush() -> pd.DataFrame:
