@@ -22,11 +22,35 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return accepted.select(*docs.columns)
 
 
+def _stored(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """The table, written to a new folder and read back."""
+    path = job_dir(spark, name)
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``row_key``, as ids may be missing or repeated.
+
+    They are written, since the keys would change if the rows were read in other portions.
+    """
+    return _stored(spark, docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed_documents")
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """The texts, with the row key in place of the id."""
+    return keyed.select(F.col("row_key").alias("doc_id"), "text")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the least id of every near-duplicate group."""
-    groups = near_duplicates.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of every near-duplicate group: that with the least id, if any has one."""
+    keyed = _keyed(spark, docs)
+    groups = near_duplicates.near_duplicates(_by_key(keyed)).select(F.col("doc_id").alias("row_key"), "component_id")
+    members = _stored(spark, groups.join(keyed.select("row_key", "doc_id"), "row_key"), "group_members")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key")
+    copies = _stored(spark, members.join(kept, "row_key", "left_anti").select("row_key"), "copies")
+    return keyed.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,8 +60,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of ``benchmark``."""
-    leaks = decontamination.find_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(spark, docs)
+    found = decontamination.find_passages(_by_key(keyed), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    leaks = _stored(spark, found.select(F.col("doc_id").alias("row_key")).distinct(), "leaks")
+    return keyed.join(leaks, "row_key", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
