@@ -26,6 +26,7 @@ EDITS = 0.1  # edits allowed per byte of the passage
 GRAM = 8
 LEAST_BYTES = 32  # shorter passages occur by chance and prove nothing
 BLOCK_BYTES = 2_000_000
+GAP = 255  # stands between texts, as UTF-8 never has it
 _TABLE_BITS = 22
 _TOGETHER = 256  # candidates aligned at once
 
@@ -110,7 +111,8 @@ class PassageIndex:
         passages = np.zeros((len(item), longest), np.int16)
         for row, i in enumerate(item):
             passages[row, : sizes[row]] = self.passages[i]
-        padded = np.concatenate([data.astype(np.int16), [-1]])
+        # Bytes between texts belong to no occurrence; else one could begin before its text.
+        padded = np.concatenate([np.where(data == GAP, -1, data.astype(np.int16)), [-1]])
         for i in range(longest + 1):
             done = np.flatnonzero(sizes == i)
             if len(done):
@@ -120,8 +122,8 @@ class PassageIndex:
                 break
             here = begin + i
             inside = (here >= 0) & (here < len(data))
-            differs = padded[np.where(inside, here, -1)] != passages[:, i, None]
-            step = np.where(inside, cells + differs * one, far)
+            byte = padded[np.where(inside, here, -1)]
+            step = np.where(byte >= 0, cells + (byte != passages[:, i, None]) * one, far)
             skip = np.concatenate([cells[:, 1:], np.full((len(item), 1), far)], 1) + one
             cells = np.minimum(step, skip)
             cells = np.minimum.accumulate(cells - column * one, 1) + column * one
@@ -133,7 +135,7 @@ class PassageIndex:
 
         The texts are searched as one, kept apart by more foreign bytes than edits are allowed.
         """
-        gap = np.full(int(self.budget.max(initial=0)) + 1, 255, np.uint8)
+        gap = np.full(int(self.budget.max(initial=0)) + 1, GAP, np.uint8)
         folded = [part for text in batch for part in (fold(text), gap)]
         data = np.concatenate([*folded, np.empty(0, np.uint8)])
         starts = np.cumsum([0] + [len(a) + len(gap) for a in folded[::2]])

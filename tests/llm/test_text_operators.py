@@ -175,6 +175,15 @@ def test_edited_passages_are_found():
         assert [(h[0], h[1]) for h in hits] == [(1, number)]
 
 
+def test_passages_without_their_first_or_last_bytes_stay_in_their_text():
+    draw = random.Random(4)
+    passage, other = ("".join(draw.choices("abcdefgh ", k=n)) for n in (100, 300))
+    index = decontamination.PassageIndex([7, 8], [passage, other])
+    for cut in range(1, 9):
+        hits = index.find(["clean text", passage[cut:], "clean text", passage[:-cut], "clean text"])
+        assert hits.tolist() == [[1, 7, 0, 100 - cut, cut], [3, 7, 0, 100 - cut, cut]]
+
+
 def test_language_model_counts(docs, rows):
     held_out = F.col("doc_id") % 4 == 1
     got = result(language_model.score_documents(docs, held_out))
