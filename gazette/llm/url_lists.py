@@ -11,9 +11,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Scheme, user and host. What follows the host may hold anything, as it does on the web.
+_AUTHORITY = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#\\]*@)?(\[[^\]/?#\\]*\]|[^/?#\\:\s]*)"
+
+
 def host(url: Column) -> Column:
-    """Lower-case host of an absolute URL; null if there is none."""
-    return F.nullif(F.rtrim(F.lower(F.try_parse_url(url, F.lit("HOST"))), F.lit(".")), F.lit(""))
+    """Lower-case host of an absolute URL; null if there is none.
+
+    The rest of the URL need not be valid: captured links hold spaces, bars and stray percent
+    signs, and hosts with underscores or letters beyond ASCII.
+    """
+    return F.nullif(F.rtrim(F.lower(F.regexp_extract(url, _AUTHORITY, 1)), F.lit(".")), F.lit(""))
 
 
 def list_intervals(entries: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from gazette.llm import tool_calls, url_lists
 
 
@@ -25,6 +27,16 @@ def test_lists_apply_as_of_the_fetch_day(spark):
     assert rows == [(1, *one), (2, *both), (3, *both), (4, *one), (5, *both), (6, *none), (7, *none), (8, *none), (8, *none)]
 
 
+def test_hosts_of_urls_that_are_not_strict(spark):
+    urls = {
+        "http://bad_site.example/a": "bad_site.example", "http://bad.example/a|b": "bad.example", "http://bad.example/?q=a b": "bad.example",
+        "http://bad.example/100%": "bad.example", "http://BÜCHER.example/": "bücher.example", "https://me:pw@Bad.example.:80?x=a@b": "bad.example",
+        "http://[2001:db8::1]:80/": "[2001:db8::1]", " http://bad.example ": "bad.example", "http:///a": None, "a//b.example": None, "mailto:a@b.example": None,
+    }
+    got = spark.createDataFrame([(u,) for u in urls], "url string").select("url", url_lists.host(F.col("url")).alias("host"))
+    assert {r.url: r.host for r in got.collect()} == urls
+
+
 def test_calls_are_linked_ordered_and_checked(spark):
     message = "conv_id long, turn int, role string, text string, call_id string, tool string, arguments string, needs array<string>"
     call = lambda turn, name, arguments, *needs: (1, turn, "call", None, name, "add", arguments, list(needs))
