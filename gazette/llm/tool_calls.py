@@ -88,41 +88,48 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     ``messages`` has conv_id, turn, role, text, call_id, tool, arguments and needs. Sorting a
     chat by place, turn and call_id puts every call before its result and after the results
     it needs. Records have sorted keys and no spaces. Of calls (or results) that share an
-    identifier, the first counts and the others are errors, as are results without a call,
-    calls without a result and calls in a circle. Nulls become null fields.
+    identifier, the first is linked and the others are errors, as are those without an
+    identifier, results without a call, calls without a result and calls in a circle. All
+    keep their full record. Nulls become null fields.
     """
     use_json_semantics(messages.sparkSession)
+    shared_root(messages.sparkSession)
     columns = ["conv_id", "turn", "role", "text", "call_id", "tool", "arguments", "needs"]
-    rows = messages.select(*columns)
-    plain = rows.where("role IS NULL OR role NOT IN ('call', 'tool') OR conv_id IS NULL OR call_id IS NULL")
-    linked = rows.where("role IN ('call', 'tool') AND conv_id IS NOT NULL AND call_id IS NOT NULL")
-    order = F.struct("turn", "tool", "arguments", "text", "needs")
-    first = linked.groupBy(*_KEY, "role").agg(F.min(order).alias("first"), F.count("*").alias("copies"))
-    first = first.select(*_KEY, "role", "first.*", "copies").checkpoint()
+    is_linked = F.coalesce(F.col("role").isin("call", "tool"), F.lit(False))
+    plain = messages.select(*columns).where(~is_linked)
+    # Rows may be equal in all columns, so a number tells them apart; the checkpoint fixes it.
+    linked = messages.select(*columns).where(is_linked).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    order = F.struct("turn", "tool", "arguments", "text", "needs", "row")
+    first = linked.dropna(subset=_KEY).groupBy(*_KEY, "role").agg(F.min(order).alias("first"))
+    first = first.select(*_KEY, "role", "first.*").checkpoint()
     calls, results = first.where("role = 'call'"), first.where("role = 'tool'")
+    named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    fault = F.when(named, "repeated identifier").otherwise("no identifier")
+    others = linked.join(first.select("row"), "row", "left_anti").withColumn("fault", fault)
 
-    checked = argument_errors(calls, tools).join(_places(calls, results).select(*_KEY, "place", "end"), _KEY, "left")
+    checked = argument_errors(calls, tools).join(_places(calls, results).select(*_KEY, "place", "end", F.lit(True).alias("placed")), _KEY, "left")
     answers = results.select(*_KEY, F.lit(True).alias("answered"))
     checked = checked.join(answers.hint("shuffle_hash"), _KEY, "left")
     note = lambda wrong, text: F.when(wrong, F.array(F.lit(text))).otherwise(F.array().cast("array<string>"))
-    call_errors = F.concat(
-        "errors", note(F.col("answered").isNull(), "no result"), note(F.col("place").isNull(), "circular needs"), note(F.col("copies") > 1, "repeated identifier")
-    )
+    call_errors = F.concat("errors", note(F.col("answered").isNull(), "no result"), note(F.col("placed").isNull(), "circular needs"))
     record = lambda *fields: F.to_json(F.to_variant_object(F.struct(*fields)))
     content = F.coalesce(F.col("parsed"), F.expr("arguments::variant"))
+    call_record = record(content.alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name"), F.lit("assistant").alias("role"))
     called = checked.select(
-        "conv_id", F.coalesce("place", "turn").alias("place"), "turn", "role", "call_id", call_errors.alias("errors"),
-        record(content.alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name"), F.lit("assistant").alias("role")).alias("record"),
+        "conv_id", F.coalesce("place", "turn").alias("place"), "turn", "role", "call_id", call_errors.alias("errors"), call_record.alias("record")
+    )
+    other_calls = argument_errors(others.where("role = 'call'"), tools).select(
+        "conv_id", F.col("turn").alias("place"), "turn", "role", "call_id", F.concat("errors", F.array("fault")).alias("errors"), call_record.alias("record")
     )
-    ends = checked.select(*_KEY, F.coalesce("end", F.col("turn") + 1).alias("end"), F.col("tool").alias("called"))
-    answered = results.join(ends.hint("shuffle_hash"), _KEY, "left").select(
+    ends = checked.select(*_KEY, F.coalesce("end", F.col("turn") + 1).alias("end"), F.col("tool").alias("called"), F.lit(True).alias("found"))
+    every_result = results.withColumn("fault", F.lit(None).cast("string")).unionByName(others.where("role = 'tool'"))
+    answered = every_result.join(ends.hint("shuffle_hash"), _KEY, "left").select(
         "conv_id", F.coalesce("end", "turn").alias("place"), "turn", "role", "call_id",
-        F.concat(note(F.col("end").isNull(), "no such call"), note(F.col("copies") > 1, "repeated identifier")).alias("errors"),
-        record(F.col("text").alias("content"), F.col("call_id").alias("id"), F.col("called").alias("name"), "role").alias("record"),
+        F.concat(note(F.col("found").isNull() & named, "no such call"), F.array_compact(F.array("fault"))).alias("errors"),
+        record(F.col("text").alias("content"), F.col("call_id").alias("id"), F.coalesce("called", "tool").alias("name"), "role").alias("record"),
     )
     said = plain.select(
-        "conv_id", F.col("turn").alias("place"), "turn", "role", "call_id",
-        note(F.col("role").isin("call", "tool"), "no identifier").alias("errors"),
+        "conv_id", F.col("turn").alias("place"), "turn", "role", "call_id", F.array().cast("array<string>").alias("errors"),
         record(F.col("text").alias("content"), "role").alias("record"),
     )
-    return said.unionAll(called).unionAll(answered)
+    return said.unionAll(called).unionAll(other_calls).unionAll(answered)

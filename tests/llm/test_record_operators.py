@@ -56,3 +56,18 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert got["tool", "lost"].errors == ["no such call"]
     assert got["call", "b"].record == '{"arguments":{"x":1,"y":2},"id":"b","name":"add","role":"assistant"}'
     assert json.loads(got["call", "c"].record)["arguments"] == "{"
+
+
+def test_repeated_and_unnamed_calls_keep_their_records(spark):
+    message = "conv_id long, turn int, role string, text string, call_id string, tool string, arguments string, needs array<string>"
+    call = lambda turn, name, x: (1, turn, "call", None, name, "add", f'{{"x":{x}}}', None)
+    answer = lambda turn, name, text: (1, turn, "tool", text, name, None, None, None)
+    rows = [call(1, "a", 1), call(1, "a", 2), call(3, "a", 3), call(3, "a", 3), call(4, None, 4), call(None, "b", 5)]
+    rows += [answer(5, "a", "one"), answer(6, "a", "two"), answer(7, None, "three"), answer(8, "b", "four")]
+    tools = spark.createDataFrame([("add", "x", "number", True)], "tool string, parameter string, type string, required boolean")
+    got = [(r.role, json.loads(r.record), r.errors) for r in tool_calls.format_chats(spark.createDataFrame(rows, message), tools).collect()]
+    again, unnamed = ["repeated identifier"], ["no identifier"]
+    calls = sorted((record["arguments"]["x"], record["name"], errors) for role, record, errors in got if role == "call")
+    assert calls == [(1, "add", []), (2, "add", again), (3, "add", again), (3, "add", again), (4, "add", unnamed), (5, "add", [])]
+    answers = {record["content"]: (record["name"], errors) for role, record, errors in got if role == "tool"}
+    assert answers == {"one": ("add", []), "two": ("add", again), "three": (None, unnamed), "four": ("add", [])}
