@@ -5,6 +5,9 @@ q-grams with the document, and their offsets against the passage differ by at mo
 shared q-grams in overlapping bands of offsets therefore finds every such occurrence; what
 reaches the count is aligned within its band, which gives the edits and the exact span.
 
+Passages of under 32 bytes would occur by chance if edits were allowed, so those are found only
+word for word, where no word runs on past either end.
+
 Texts are compared as UTF-8 bytes with A-Z in lower case and all ASCII white space alike.
 Passages are sent to the documents in blocks of bounded size, so documents are not shuffled
 and any number of passages can be searched.
@@ -24,7 +27,7 @@ from gazette.llm.hashing import BYTE_CODES, mix, window_hashes
 
 EDITS = 0.1  # edits allowed per byte of the passage
 GRAM = 8
-LEAST_BYTES = 32  # shorter passages occur by chance and prove nothing
+LEAST_BYTES = 32  # shorter passages must occur word for word
 BLOCK_BYTES = 2_000_000
 GAP = 255  # stands between texts, as UTF-8 never has it
 _TABLE_BITS = 22
@@ -36,6 +39,10 @@ _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[9:14] = 32
 
+# First bytes of characters that form words between spaces; ideographs and kana stand alone.
+_WORD = np.zeros(256, bool)
+_WORD[[*b"abcdefghijklmnopqrstuvwxyz0123456789_", *range(0xC3, 0xE2)]] = True
+
 
 def fold(text: str) -> np.ndarray:
     """The bytes that are compared."""
@@ -47,6 +54,11 @@ class PassageIndex:
 
     def __init__(self, item_ids: list[int], passages: list[str], edits: float = EDITS):
         folded = [(i, fold(p)) for i, p in zip(item_ids, passages, strict=True)]
+        self._short: dict[int, dict[bytes, list[int]]] = {}  # by size
+        for item_id, passage in folded:
+            body = passage.tobytes().strip()
+            if len(passage) < LEAST_BYTES and (_WORD[passage] | (passage > 127)).any():
+                self._short.setdefault(len(body), {}).setdefault(body, []).append(item_id)
         folded = [(i, p) for i, p in folded if len(p) >= LEAST_BYTES]
         self.item_ids = np.array([i for i, _ in folded], np.int64)
         self.passages = [p for _, p in folded]
@@ -130,6 +142,23 @@ class PassageIndex:
         start = best & (one - 1)
         return np.stack([start, end, np.minimum(best >> 40, 1 << 30)], 1)
 
+    def find_short(self, data: np.ndarray) -> np.ndarray:
+        """Occurrences of short passages: item_id, start, end and no edits."""
+        rows: list[tuple[int, int, int, int]] = []
+        if self._short and len(data):
+            first = np.maximum.accumulate(np.where((data & 0xC0) != 0x80, np.arange(len(data)), 0))
+            word = _WORD[data[first]]
+            edge = np.concatenate([[True], ~(word[1:] & word[:-1]), [True]])
+            for size, bodies in self._short.items():
+                if size > len(data):
+                    continue
+                hashes = window_hashes(BYTE_CODES[data], size)
+                keys = np.concatenate([window_hashes(BYTE_CODES[np.frombuffer(b, np.uint8)], size) for b in bodies])
+                at = np.flatnonzero(edge[: len(hashes)] & edge[size:])
+                for start in at[np.isin(hashes[at], keys)].tolist():
+                    rows += [(i, start, start + size, 0) for i in bodies.get(data[start : start + size].tobytes(), [])]
+        return np.array(rows, np.int64).reshape(-1, 4)
+
     def find(self, batch: list[str]) -> np.ndarray:
         """Occurrences in texts: number of the text, item_id, start, end (bytes) and edits.
 
@@ -140,13 +169,13 @@ class PassageIndex:
         data = np.concatenate([*folded, np.empty(0, np.uint8)])
         starts = np.cumsum([0] + [len(a) + len(gap) for a in folded[::2]])
         item, band = self.candidates(data)
-        hits = []
+        hits = [self.find_short(data)]
         for i in range(0, len(item), _TOGETHER):
             some = item[i : i + _TOGETHER]
             got = self.align(data, some, band[i : i + _TOGETHER])
             good = got[:, 2] <= self.budget[some]
             hits.append(np.concatenate([self.item_ids[some][good, None], got[good]], 1))
-        found = np.concatenate([*hits, np.empty((0, 4), np.int64)])
+        found = np.concatenate(hits)
         found = found[np.lexsort((found[:, 3], found[:, 1], found[:, 0]))]
         # Neighbouring bands report the same place; the alignment with the fewest edits stays.
         same = (found[1:, 0] == found[:-1, 0]) & (found[1:, 1] < found[:-1, 2])
@@ -176,7 +205,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every occurrence of a benchmark passage in a document: doc_id, item_id, start, end, edits.
 
     ``start`` and ``end`` are byte offsets. Null texts hold nothing; passages without an id
-    count as item -1. An empty benchmark finds nothing.
+    count as item -1. Passages without a letter or digit, and an empty benchmark, find nothing.
     """
     spark = docs.sparkSession
     prepare(spark)

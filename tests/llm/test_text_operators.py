@@ -184,6 +184,13 @@ def test_passages_without_their_first_or_last_bytes_stay_in_their_text():
         assert hits.tolist() == [[1, 7, 0, 100 - cut, cut], [3, 7, 0, 100 - cut, cut]]
 
 
+def test_short_passages_are_found_word_for_word():
+    passages = ["Who won in 1954? ", "one two", "\u8c01\u8d62\u4e86", "?!", "", "caf\u00e9"]
+    index = decontamination.PassageIndex(list(range(6)), passages)
+    texts = ["who won in 1954?", "Ask: WHO won\nin 1954? One two", "none two, one twos, caf\u00e9s?!", "\u95ee\u8c01\u8d62\u4e86\u5417", "", "a caf\u00e9"]
+    assert sorted(index.find(texts).tolist()) == [[0, 0, 0, 16, 0], [1, 0, 5, 21, 0], [1, 1, 22, 29, 0], [3, 2, 3, 12, 0], [5, 5, 2, 7, 0]]
+
+
 def test_language_model_counts(docs, rows):
     held_out = F.col("doc_id") % 4 == 1
     got = result(language_model.score_documents(docs, held_out))
