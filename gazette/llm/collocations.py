@@ -2,20 +2,20 @@
 
 Text is cut into pieces at punctuation and line breaks, and pieces into words. Each task counts
 stripes: a prefix of one to four words, with an associative counter of the words that follow it.
-Stripes of equal prefixes are then added up entry by entry. A stripe's entries are the counts of
-the longer phrases, its sum is the count of the prefix, and its largest entry says whether the
-prefix ever stands without that next word.
-
-A phrase is frequent only if every shorter phrase in it is, so the text is read three times: for
-words, for pairs of frequent words, and for longer phrases made of frequent pairs. Tasks know
-frequent words and pairs from a bitmap of fixed size. It never misses one; a wrong hit only
-costs a count that is dropped later.
+Stripes of equal prefixes are then added up entry by entry. The entries of a stripe are the counts
+of the longer phrases, the sum of a word's stripe is the count of the word, and the largest entry
+says whether the prefix ever stands without that next word.
+
+A phrase is frequent only if every shorter phrase in it is. So the text is read three times: for
+pairs of words, for triples made of frequent pairs, and for longer phrases made of frequent
+triples. Tasks know those from a bitmap of fixed size. It never misses one; a wrong hit only costs
+a count that is dropped later.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,15 +32,17 @@ LONGEST = 5
 LEAST = 100
 TOP = 2000
 BITMAP_BITS = 1 << 27
-PORTION_BYTES = 12_000_000  # text counted at once; a piece is never cut
-WORDS_PER_SHARD = 2_000_000
+PORTION_BYTES = 8_000_000  # text counted at once; a piece is never cut
+SHARD_CHARS = 12_000_000  # text behind the stripes that are added up together
 HOT_SHARE = 1000  # a word is hot if more than one word in so many is this one
 HOT_PARTS = 64
 
 _BREAK = b"\xff"  # occurs in no UTF-8 text
 _BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", _BREAK * 10)
-_STRIPE = "lang string, prefix binary, part int, next array<binary>, n array<bigint>"
+_STRIPE = "lang string, prefix binary, part int, next binary, n array<int>"
 _NO_WORD = 0
+_STEP = 1_000_003  # odd, so that every word of a phrase changes its place in the bitmap
+_ID = 28  # bits of a word's number within a portion
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, pa.Array, np.ndarray]]:
@@ -51,7 +53,7 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarr
     def numbered(lang: str) -> Iterator[tuple[str, np.ndarray, pa.Array, np.ndarray]]:
         data = _BREAK.join([*held.pop(lang), b""]).lower().translate(_BREAKS)
         size.pop(lang)
-        begin, seed = 0, zlib.crc32(lang.encode() + b"\0")
+        begin = 0
         while begin < len(data):
             end = data.find(_BREAK, begin + PORTION_BYTES) + 1 or len(data)
             words = data[begin:end].replace(_BREAK, b" \xff ").split()
@@ -60,7 +62,7 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarr
             ids[_BREAK] = _NO_WORD
             found = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
             del words
-            yield lang, found, pa.array(list(ids), pa.binary()), np.array([zlib.crc32(w, seed) for w in ids], np.int64)
+            yield lang, found, pa.array(list(ids), pa.binary()), np.fromiter(map(zlib.crc32, ids), np.int64, len(ids))
             begin = end
 
     for batch in batches:
@@ -73,105 +75,115 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarr
         yield from numbered(lang)
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, ids, words, _ in _portions(batches):
-        counts = np.bincount(ids, minlength=len(words))
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * (len(words) - 1), pa.string()), words[1:], pa.array(counts[1:])], ["lang", "word", "n"])
+def _hot_words(texts: DataFrame) -> frozenset[int]:
+    """Hashes of words that are common in the first texts of each task; at most HOT_SHARE words.
+
+    They only decide which stripes are split between tasks, never a count.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = Counter(b" ".join(batch["text"].to_pylist()).lower().translate(_BREAKS).replace(_BREAK, b" ").split())
+            often = [(zlib.crc32(w), n) for w, n in words.items() if n * HOT_SHARE > words.total()]
+            yield pa.RecordBatch.from_pylist([{"word": w, "n": n, "words": 0} for w, n in often] + [{"word": 0, "n": 0, "words": words.total()}])
+            return
+
+    found = texts.mapInArrow(run, "word bigint, n bigint, words bigint")
+    total = found.agg(F.sum("words")).first()[0] or 0
+    return frozenset(row.word for row in found.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") * HOT_SHARE > total).collect())
 
 
 def _bitmap(phrases: DataFrame) -> Broadcast:
-    """Hashes of (lang, phrase) as a bitmap: 16 MB, however many phrases there are."""
-    slot = F.crc32(F.concat(F.col("lang").cast("binary"), F.lit(b"\0"), "phrase")) % BITMAP_BITS + 1
-    buckets = phrases.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+    """The places of all (lang, phrase) in a bitmap: 16 MB, however many phrases there are."""
+    words = F.transform(F.split(F.col("phrase").cast("string"), " "), lambda w: F.crc32(w.cast("binary")))
+    place = F.aggregate(words, F.crc32(F.col("lang").cast("binary")), lambda done, word: (done * _STEP + word) % BITMAP_BITS) + 1
+    buckets = phrases.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
     bits = np.zeros((BITMAP_BITS // 32768, 4096), np.uint8)
-    for row in buckets.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toLocalIterator():
+    for row in buckets.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toLocalIterator():
         bits[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
     return phrases.sparkSession.sparkContext.broadcast(bits.ravel())
 
 
-def _known(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slots = hashes % BITMAP_BITS
-    return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+def _begins(bitmap: np.ndarray, lang: str, ids: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
+    """Whether a phrase of ``size`` words of the bitmap begins at each place of the text."""
+    count = max(0, len(ids) - size + 1)
+    place, whole = np.full(count, zlib.crc32(lang.encode()), np.int64), np.zeros(len(ids) + size, bool)
+    whole[:count] = True
+    for i in range(size):
+        place = (place * _STEP + hashes[ids[i : i + count]]) % BITMAP_BITS
+        whole[:count] &= ids[i : i + count] != _NO_WORD
+    whole[:count] &= (bitmap[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+    return whole
 
 
-def _stripes(lang: str, prefix: np.ndarray, prefixes: pa.Array, follower: np.ndarray, words: pa.Array, part: np.ndarray) -> pa.RecordBatch:
-    """Counters of the followers of each prefix; follower 0 stands for none."""
-    keys, counts = np.unique(prefix << 35 | part << 28 | follower, return_counts=True)
-    first = np.flatnonzero(np.diff(keys >> 28, prepend=-1))
-    follower = keys & ((1 << 28) - 1)
+def _stripes(lang: str, prefix: np.ndarray, prefixes: pa.Array, follower: np.ndarray, words: pa.Array, part: np.ndarray | int = 0) -> pa.RecordBatch:
+    """Counters of the followers of each prefix. An empty word stands for no follower."""
+    keys, counts = np.unique(prefix << _ID + 7 | part << _ID | follower, return_counts=True)
+    first = np.flatnonzero(np.diff(keys >> _ID, prepend=-1))
+    follower = keys & (1 << _ID) - 1
     offsets = pa.array(np.append(first, len(keys)), pa.int32())
-    following = words.take(pa.array(follower, mask=follower == _NO_WORD))
+    following = pc.fill_null(words.take(pa.array(follower, mask=follower == _NO_WORD)), b"")
     columns = [
-        pa.array([lang] * len(first), pa.string()), prefixes.take(pa.array(keys[first] >> 35)), pa.array(keys[first] >> 28 & 127, pa.int32()),
-        pa.ListArray.from_arrays(offsets, following), pa.ListArray.from_arrays(offsets, pa.array(counts)),
+        pa.array([lang] * len(first), pa.string()), prefixes.take(pa.array(keys[first] >> _ID + 7)), pa.array(keys[first] >> _ID & 127, pa.int32()),
+        pc.binary_join(pa.ListArray.from_arrays(offsets, following), b" "), pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int32())),
     ]
     return pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "part", "next", "n"])
 
 
-def _after_words(frequent: Broadcast, hot: frozenset[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Stripes of single frequent words. Those of hot words are split by the next word."""
+def _after_words(hot: frozenset[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Stripes of single words. Those of hot words are split by the next word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, ids, words, hashes in _portions(batches):
-            good = _known(frequent.value, hashes)
-            good[_NO_WORD] = False
             split = np.array([h in hot for h in hashes.tolist()])
-            follower = np.append(np.where(good[ids[1:]], ids[1:], _NO_WORD), _NO_WORD)[: len(ids)]
-            at = np.flatnonzero(good[ids])
-            part = np.where(split[ids[at]], hashes[follower[at]] % HOT_PARTS, 0)
-            yield _stripes(lang, ids[at], words, follower[at], words, part)
+            at = np.flatnonzero(ids != _NO_WORD)
+            follower = np.append(ids, _NO_WORD)[at + 1]
+            yield _stripes(lang, ids[at], words, follower, words, np.where(split[ids[at]], hashes[follower] % HOT_PARTS, 0))
 
     return run
 
 
-def _after_phrases(frequent: Broadcast, pairs: Broadcast, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Stripes of prefixes of two words and more, along runs of frequent pairs."""
+def _after_phrases(frequent: Broadcast, size: int, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Stripes of prefixes of ``size`` words and more, along runs of frequent phrases of that size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, ids, words, hashes in _portions(batches):
-            good = _known(frequent.value, hashes)
-            good[_NO_WORD] = False
-            at = np.flatnonzero(good[ids[:-1]] & good[ids[1:]])
-            keys, phrase = np.unique(ids[at] << 28 | ids[at + 1], return_inverse=True)
-            texts = pc.binary_join_element_wise(words.take(pa.array(keys >> 28)), words.take(pa.array(keys & ((1 << 28) - 1))), b" ")
-            seed = zlib.crc32(lang.encode() + b"\0")
-            known = _known(pairs.value, np.array([zlib.crc32(t, seed) for t in texts.to_pylist()], np.int64))[phrase]
-            at, phrase = at[known], phrase[known]
-            linked = np.zeros(len(ids) + longest, bool)  # whether a frequent pair begins here
-            linked[at] = True
-            for size in range(2, longest):
-                more = linked[at + size - 1]
-                follower = np.where(more, ids[np.minimum(at + size, len(ids) - 1)], _NO_WORD)
-                yield _stripes(lang, phrase, texts, follower, words, np.zeros(len(at), np.int64))
-                at, keys = at[more], (phrase << 28 | follower)[more]
-                keys, phrase = np.unique(keys, return_inverse=True)
-                texts = pc.binary_join_element_wise(texts.take(pa.array(keys >> 28)), words.take(pa.array(keys & ((1 << 28) - 1))), b" ")
+            begins = _begins(frequent.value, lang, ids, hashes, size)
+            at = np.flatnonzero(begins[:-1] & begins[1:])
+            phrase, texts = ids[at], words
+            for length in range(1, longest):
+                if length >= size:
+                    at, phrase = (x[begins[at + length - size + 1]] for x in (at, phrase))
+                    yield _stripes(lang, phrase, texts, ids[at + length], words)
+                keys, phrase = np.unique(phrase << _ID | ids[np.minimum(at + length, len(ids) - 1)], return_inverse=True)
+                texts = pc.binary_join_element_wise(texts.take(pa.array(keys >> _ID)), words.take(pa.array(keys & (1 << _ID) - 1)), b" ")
 
     return run
 
 
 def _merged(stripes: DataFrame, shards: int, least: int) -> DataFrame:
-    """Stripes added up entry by entry: prefix, its count, and its frequent next words.
+    """Stripes added up entry by entry: a prefix with its frequent next words, and its sum with none.
 
-    The parts of a split stripe stay apart, each with its share of the prefix's count.
+    The parts of a split stripe stay apart, each with its share of the sum.
     """
 
     def merge(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
-        at = pc.list_parent_indices(rows["next"])
+        following = pc.split_pattern(rows["next"], b" ")
+        at = pc.list_parent_indices(following)
         flat = pa.table({
             "lang": rows["lang"].take(at), "prefix": rows["prefix"].take(at), "part": rows["part"].take(at),
-            "next": pc.list_flatten(rows["next"]), "n": pc.list_flatten(rows["n"]),
+            "next": pc.list_flatten(following), "n": pc.list_flatten(rows["n"]),
         })
         entries = flat.group_by(["lang", "prefix", "part", "next"]).aggregate([("n", "sum")])
         sums = entries.group_by(["lang", "prefix", "part"]).aggregate([("n_sum", "sum")])
-        long = entries.filter(pc.and_(pc.is_valid(entries["next"]), pc.greater_equal(entries["n_sum"], least)))
+        often = entries.filter(pc.and_(pc.not_equal(entries["next"], b""), pc.greater_equal(entries["n_sum"], least)))
         none = pa.nulls(len(sums), pa.binary())
         return pa.table({
-            "lang": pa.chunked_array([*sums["lang"].chunks, *long["lang"].chunks], pa.string()),
-            "prefix": pa.chunked_array([*sums["prefix"].chunks, *long["prefix"].chunks], pa.binary()),
-            "next": pa.chunked_array([none, *long["next"].chunks], pa.binary()),
-            "n": pa.chunked_array([*sums["n_sum_sum"].chunks, *long["n_sum"].chunks], pa.int64()),
+            "lang": pa.chunked_array([*sums["lang"].chunks, *often["lang"].chunks], pa.string()),
+            "prefix": pa.chunked_array([*sums["prefix"].chunks, *often["prefix"].chunks], pa.binary()),
+            "next": pa.chunked_array([none, *often["next"].chunks], pa.binary()),
+            "n": pa.chunked_array([*sums["n_sum_sum"].chunks, *often["n_sum"].chunks], pa.int64()),
         })
 
     shard = F.pmod(F.xxhash64("lang", "prefix", "part"), F.lit(shards))
@@ -189,28 +201,28 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
 
     The second table has the number of all words by language: lang, words.
     """
-    spark = docs.sparkSession
-    prepare(spark)
+    prepare(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), text.alias("text"))
-    words = texts.mapInArrow(_word_counts, "lang string, word binary, n bigint").groupBy("lang", F.col("word").alias("phrase")).agg(F.sum("n").alias("n"))
-    words = _stored(words, "phrase_words")
-    totals = _stored(words.groupBy("lang").agg(F.sum("n").alias("words")), "phrase_totals")
-    shards = (totals.agg(F.sum("words")).first()[0] or 0) // WORDS_PER_SHARD + 1
-    common = words.where(F.col("n") >= least)
-    frequent = _bitmap(common)
-    hashed = F.crc32(F.concat(F.col("lang").cast("binary"), F.lit(b"\0"), "phrase"))
-    often = common.join(totals, "lang").where(F.col("n") * HOT_SHARE > F.col("words"))  # at most HOT_SHARE a language
-    hot = frozenset(row[0] for row in often.select(hashed).collect())
-    one = _stored(_merged(texts.mapInArrow(_after_words(frequent, hot), _STRIPE), shards, least), "word_stripes")
-    pairs = _bitmap(one.where("next is not null").select("lang", F.concat("prefix", F.lit(b" "), "next").alias("phrase")))
-    more = _stored(_merged(texts.mapInArrow(_after_phrases(frequent, pairs, longest), _STRIPE), shards, least), "phrase_stripes")
-    stripes = one.unionAll(more)
-    size = F.size(F.split(F.col("phrase"), " "))
-    shorter = stripes.where("next is null").groupBy("lang", F.col("prefix").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
-    longer = stripes.where("next is not null").select("lang", F.concat("prefix", F.lit(b" "), "next").cast("string").alias("phrase"), "n")
-    counts = shorter.where(F.col("n") >= least).unionAll(longer.where(size == longest))
-    return _stored(counts.select("lang", "phrase", size.alias("size"), "n"), "phrase_counts"), totals
+    shards = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // SHARD_CHARS + 1
+
+    def longer(stripes: DataFrame) -> DataFrame:
+        phrase = F.concat("prefix", F.lit(b" "), "next")
+        return stripes.where("next is not null").select("lang", phrase.cast("string").alias("phrase"), "n")
+
+    def stored(count: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], name: str) -> DataFrame:
+        return _stored(_merged(texts.mapInArrow(count, _STRIPE), shards, least), name)
+
+    after_words = stored(_after_words(_hot_words(texts)), "word_stripes")
+    words = after_words.where("next is null").groupBy("lang", F.col("prefix").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
+    totals = _stored(words.groupBy("lang").agg(F.sum("n").alias("words")), "word_totals")
+    counts = words.where(F.col("n") >= least).unionAll(longer(after_words))
+    sizes = [size for size in (2, 3) if size < longest]
+    for size in sizes:
+        frequent = _bitmap(counts.where(F.size(F.split("phrase", " ")) == size))
+        upto = longest if size == sizes[-1] else size + 1
+        counts = counts.unionAll(longer(stored(_after_phrases(frequent, size, upto), "phrase_stripes")))
+    return _stored(counts.withColumn("size", F.size(F.split("phrase", " "))), "phrase_counts"), totals
 
 
 def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, top: int = TOP) -> DataFrame:
