@@ -84,8 +84,9 @@ def _hot_words(texts: DataFrame) -> frozenset[int]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = Counter(b" ".join(batch["text"].to_pylist()).lower().translate(_BREAKS).replace(_BREAK, b" ").split())
-            often = [(zlib.crc32(w), n) for w, n in words.items() if n * HOT_SHARE > words.total()]
-            yield pa.RecordBatch.from_pylist([{"word": w, "n": n, "words": 0} for w, n in often] + [{"word": 0, "n": 0, "words": words.total()}])
+            total = words.total()
+            often = [{"word": zlib.crc32(w), "n": n, "words": 0} for w, n in words.items() if n * HOT_SHARE > total]
+            yield pa.RecordBatch.from_pylist([*often, {"word": 0, "n": 0, "words": total}])
             return
 
     found = texts.mapInArrow(run, "word bigint, n bigint, words bigint")
