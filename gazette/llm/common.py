@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from gazette.session import ship_package
 
 ROWS_PER_BATCH = 500
+BYTES_PER_BATCH = "32m"  # a longer row makes a batch of its own
 
 
 def prepare(spark: SparkSession) -> None:
     """Let executors import this package, and keep Arrow batches small enough for long texts."""
     ship_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
 
 
 def texts(docs: DataFrame, *keep: str) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette.llm.common import map_rows, prepare, texts
@@ -207,6 +207,16 @@ def score_documents(docs: DataFrame, model: AttentionModel | None, *keep: str) -
     return rows.mapInPandas(run, ", ".join(f"`{c}` {kinds[c]}" for c in ("doc_id", *keep)) + ", score double")
 
 
+def score_of(text: Column, model: AttentionModel) -> Column:
+    """The score of a text column (null counts as empty); only the texts pass through Python."""
+
+    @F.pandas_udf("double")
+    def score(batch: pd.Series) -> pd.Series:
+        return pd.Series(model.score(*passages(batch.tolist())) if len(batch) else [], dtype="float64")
+
+    return score(F.coalesce(text.cast("string"), F.lit("")))
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all ``documents``; a quarter of them, by a hash of the id, teaches the model nothing."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2

@@ -333,28 +333,27 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     A character is cut if all its bytes lie in repeats. Null texts become empty.
     """
-    keep = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            kept = []
-            for text, starts, ends in batch[["text", "starts", "ends"]].itertuples(index=False):
-                if starts is None:
-                    kept.append(text)
-                    continue
-                data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-                gone = removed_bytes(len(data), starts, ends)
-                lead = np.flatnonzero((data & 0xC0) != 0x80)
-                whole = np.repeat(np.minimum.reduceat(gone, lead), np.diff(np.append(lead, len(data))))
-                kept.append(data[~whole].tobytes().decode("utf-8", "surrogatepass"))
-            yield batch[["doc_id", *keep]].assign(text=kept)
-
-    kinds = dict(docs.dtypes)
-    schema = ", ".join(["doc_id long", *(f"`{c}` {kinds[c]}" for c in keep), "text string"])
-    cut = with_repeats(docs, *keep).mapInPandas(run, schema)
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(kinds["n_chars"]))
-    return cut.select(*docs.columns)
+    others = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}  # no clash with the names used here
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        kept = []
+        for text, begin, end in zip(texts, starts, ends, strict=True):
+            if begin is None:
+                kept.append(text)
+                continue
+            data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+            gone = removed_bytes(len(data), begin, end)
+            lead = np.flatnonzero((data & 0xC0) != 0x80)
+            whole = np.repeat(np.minimum.reduceat(gone, lead), np.diff(np.append(lead, len(data))))
+            kept.append(data[~whole].tobytes().decode("utf-8", "surrogatepass"))
+        return pd.Series(kept, dtype="object")
+
+    named = docs.select("doc_id", "text", *[F.col(f"`{c}`").alias(name) for c, name in others.items()])
+    left = with_repeats(named, *others.values()).withColumn("text", cut("text", "starts", "ends"))
+    if "n_chars" in others:
+        left = left.withColumn(others["n_chars"], F.length("text").cast(dict(docs.dtypes)["n_chars"]))
+    return left.select(*[F.col(others.get(c, c)).alias(c) for c in docs.columns])
 
 
 def repeat_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
