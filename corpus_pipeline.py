@@ -16,10 +16,8 @@ from gazette.session import job_dir
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from ``labels``."""
     model = quality.train(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    scored = quality.score_documents(docs, model, *[c for c in docs.columns if c != "doc_id"])
     # Without any label there is no reason to reject a document.
-    accepted = scored.where(F.col("score") >= quality.ACCEPTED) if model else scored
-    return accepted.select(*docs.columns)
+    return docs.where(quality.score_of(F.col("text"), model) >= quality.ACCEPTED) if model else docs
 
 
 def _stored(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
@@ -30,27 +28,27 @@ def _stored(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
 
 
 def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a unique ``row_key``, as ids may be missing or repeated.
+    """The documents, each as one ``row``, with a unique ``row_key``, as ids may be missing or repeated.
 
     They are written, since the keys would change if the rows were read in other portions.
     """
-    return _stored(spark, docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed_documents")
+    return _stored(spark, docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct(*docs.columns).alias("row")), "keyed_documents")
 
 
 def _by_key(keyed: DataFrame) -> DataFrame:
     """The texts, with the row key in place of the id."""
-    return keyed.select(F.col("row_key").alias("doc_id"), "text")
+    return keyed.select(F.col("row_key").alias("doc_id"), "row.text")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of every near-duplicate group: that with the least id, if any has one."""
     keyed = _keyed(spark, docs)
     groups = near_duplicates.near_duplicates(_by_key(keyed)).select(F.col("doc_id").alias("row_key"), "component_id")
-    members = _stored(spark, groups.join(keyed.select("row_key", "doc_id"), "row_key"), "group_members")
+    members = _stored(spark, groups.join(keyed.select("row_key", "row.doc_id"), "row_key"), "group_members")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     kept = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key")
     copies = _stored(spark, members.join(kept, "row_key", "left_anti").select("row_key"), "copies")
-    return keyed.join(copies, "row_key", "left_anti").select(*docs.columns)
+    return keyed.join(copies, "row_key", "left_anti").select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -63,7 +61,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     keyed = _keyed(spark, docs)
     found = decontamination.find_passages(_by_key(keyed), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
     leaks = _stored(spark, found.select(F.col("doc_id").alias("row_key")).distinct(), "leaks")
-    return keyed.join(leaks, "row_key", "left_anti").select(*docs.columns)
+    return keyed.join(leaks, "row_key", "left_anti").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
