@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from gazette.llm.common import map_rows, prepare, texts
+from gazette.llm.common import map_rows, prepare, texts, worker_cache
 from gazette.llm.pretokens import chunks, special_pattern
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -251,7 +251,7 @@ class SpeculativeBpe:
         return " ".join([self.token[i] for i in ids if i in self.token])
 
 
-_LOADED: dict[str, SpeculativeBpe] = {}
+_LOADED: dict[str, SpeculativeBpe] = worker_cache()
 
 
 def load(file_text: str) -> SpeculativeBpe:

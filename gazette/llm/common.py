@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -36,3 +37,21 @@ def map_rows(rows: DataFrame, build: Callable[[], Callable[[pd.DataFrame], pd.Da
             yield apply(batch)
 
     return rows.mapInPandas(run, schema)
+
+
+_WORKER_CACHES: list[dict] = []
+
+
+def worker_cache() -> dict:
+    """A dict for what tasks leave to later tasks of their Python worker."""
+    _WORKER_CACHES.append({})
+    return _WORKER_CACHES[-1]
+
+
+def clear_worker_caches() -> None:
+    """Free what earlier jobs left in this worker; called by tasks that need its memory."""
+    if any(_WORKER_CACHES):
+        for cache in _WORKER_CACHES:
+            cache.clear()
+        gc.enable()
+        gc.collect()

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazette.llm.common import map_rows, prepare, texts
+from gazette.llm.common import clear_worker_caches, map_rows, prepare, texts
 from gazette.llm.hashing import word_hashes
 
 SAMPLE_DOCS = 12_000  # labelled documents to learn from
@@ -212,6 +212,7 @@ def score_of(text: Column, model: AttentionModel) -> Column:
 
     @F.pandas_udf("double")
     def score(batch: pd.Series) -> pd.Series:
+        clear_worker_caches()
         return pd.Series(model.score(*passages(batch.tolist())) if len(batch) else [], dtype="float64")
 
     return score(F.coalesce(text.cast("string"), F.lit("")))
