@@ -40,6 +40,7 @@ ORACLE_FILES = {
     "edition_sections": "gazette/plans/edition_section_table.sql",
     "dispatch": "gazette/plans/burst_outcomes.sql",
     "dispatch_log": "gazette/plans/burst_outcome_log.sql",
+    "temperature_records": "gazette/plans/temperature_record_days.sql",
 }
 
 

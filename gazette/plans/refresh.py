@@ -4,8 +4,8 @@ The forecast table is a parquet table partitioned by ``forecast_date``. A run fo
 date reads only that partition (partition pruning), stages the date's next rows under
 the run, then swaps the partition in with dynamic partition overwrite, so a run costs
 the size of its date, not of the table. Change events are published last, after the
-state they describe is written, and every output of a run lives under its run date,
-so a rerun replaces its outputs rather than adding to them.
+state they describe is written. All else that a run leaves is kept by run date, so a
+rerun replaces it as a whole: no reject, message or event of the run before stays.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from gazette.plans.common import CHANGE_CHANNEL, RUN_CLOCK, RUN_DATE, Tables
 from gazette.session import job_dir, path_exists, touch
 from gazette.sources import channels, runlog
 from gazette.sources.tables import write_table
+from gazette.sources.versions import read_runs, replace_runs
 
 KEYS = ["zone_id", "forecast_date"]
 VALUES = ["description", "temperature"]
@@ -31,6 +32,8 @@ VALUES = ["description", "temperature"]
 NEW_ID_ORDER = ["forecast_date", "zone_id"]
 # Marker left in a pass's staging folder once everything the pass computes is written.
 READY = "_READY"
+LANDED_SCHEMA = "seq bigint, zone_id bigint, forecast_date date, fetched_at timestamp, body string, error string"
+CHECKED_SCHEMA = "seq bigint, zone_id bigint, forecast_date date, description string, temperature int, reason string, city string"
 QUARANTINE_SCHEMA = "seq bigint, zone_id bigint, forecast_date date, city string, reason string, message string"
 EVENTS_SCHEMA = (
     "op string, table_name string, zone_id bigint, forecast_id bigint, forecast_date date, "
@@ -52,6 +55,10 @@ class RefreshStore:
     def landed(self) -> str:
         return f"{self.root}/landed"
 
+    @property
+    def checked(self) -> str:
+        return f"{self.root}/checked"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -98,11 +105,13 @@ def read_state(spark: SparkSession, store: RefreshStore) -> DataFrame:
 
 
 def read_events(spark: SparkSession, store: RefreshStore) -> DataFrame:
-    return spark.read.schema(EVENTS_SCHEMA).parquet(store.events)
+    """Change events of all runs."""
+    return read_runs(spark, store.events, EVENTS_SCHEMA, "run_date")
 
 
 def read_quarantine(spark: SparkSession, store: RefreshStore) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(store.quarantine)
+    """Rejected responses of all runs, with their log messages."""
+    return read_runs(spark, store.quarantine, QUARANTINE_SCHEMA, "forecast_date")
 
 
 def run_refresh(
@@ -149,11 +158,12 @@ def stage_refresh(
 ) -> None:
     """Land the dates' responses, quarantine rejects, and stage next partitions and events."""
     on_dates = F.col("forecast_date").isin(dates)
-    write_table(responses.where(on_dates), store.landed, ["forecast_date"])
-    landed = spark.read.schema(schemas.struct("responses")).parquet(store.landed).where(on_dates)
-
-    checked = ingest.with_zone_check(ingest.parse_responses(landed), zones)
-    write_table(ingest.reject_log(checked), store.quarantine, ["forecast_date"])
+    replace_runs(responses.where(on_dates), store.landed, "forecast_date", dates)
+    landed = read_runs(spark, store.landed, LANDED_SCHEMA, "forecast_date").where(on_dates)
+    # Bodies are parsed here and nowhere after.
+    replace_runs(ingest.with_zone_check(ingest.parse_responses(landed), zones), store.checked, "forecast_date", dates)
+    checked = read_runs(spark, store.checked, CHECKED_SCHEMA, "forecast_date").where(on_dates)
+    replace_runs(ingest.reject_log(checked), store.quarantine, "forecast_date", dates)
     batch = ch.winners(ingest.accepted(checked), KEYS, VALUES)
 
     state = read_state(spark, store)
@@ -171,7 +181,7 @@ def stage_refresh(
         "new_temperature",
         F.col("forecast_date").alias("run_date"),
     )
-    write_table(events, store.events, ["run_date"])
+    replace_runs(events, store.events, "run_date", dates)
     touch(spark, f"{staged_path}/{READY}")
 
 
@@ -203,7 +213,7 @@ def commit_refresh(
     )
 
     payloads = written.select("forecast_id", "op", "zone_id", "forecast_date", ch.payload(written).alias("payload"))
-    channels.publish_changes(payloads, store.channels, CHANGE_CHANNEL, run_id_of())
+    channels.publish_changes(payloads, store.channels, CHANGE_CHANNEL, run_id_of(), [run_id(d) for d in dates])
     for d in dates:
         touch(spark, store.done(d))
 

@@ -63,6 +63,26 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(jpath, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; fails if it exists."""
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, False)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, jpath = _fs(spark, path)
+    source = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders in a folder; none when the folder is missing."""
     fs, jpath = _fs(spark, path)

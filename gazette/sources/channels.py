@@ -1,8 +1,6 @@
-"""Change channels as a parquet store partitioned by channel and run.
+"""Change channels: the payloads that runs have published, kept by channel and run.
 
-Publishing writes one run's payloads into ``channel=<c>/run_id=<r>`` with dynamic
-partition overwrite, so a rerun of the run replaces its rows instead of adding copies.
-Subscribers read the store as a batch table, or as a stream with Spark's file source.
+A rerun replaces what its run has published on the channel, also when it publishes nothing.
 """
 
 from __future__ import annotations
@@ -10,13 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazette.sources.tables import write_table
+from gazette.sources.versions import read_runs, replace_runs
 
 STORE_SCHEMA = "forecast_id bigint, op string, zone_id bigint, forecast_date date, payload string, channel string, run_id string"
 
 
-def publish_changes(payloads: DataFrame, store: str, channel: str, run_id: str | Column) -> None:
-    """Publish payload rows on a channel under a run id (or a column of run ids).
+def publish_changes(payloads: DataFrame, store: str, channel: str, run_id: str | Column, runs: list[str] | None = None) -> None:
+    """Publish payload rows on a channel under a run id, or a column of the ids of ``runs``.
 
     Call only after the state the payloads describe is written.
     """
@@ -29,9 +27,9 @@ def publish_changes(payloads: DataFrame, store: str, channel: str, run_id: str |
         F.lit(channel).alias("channel"),
         (run_id if isinstance(run_id, Column) else F.lit(run_id)).alias("run_id"),
     )
-    write_table(out, store, ["channel", "run_id"])
+    replace_runs(out, f"{store}/{channel}", "run_id", [run_id] if runs is None else runs)
 
 
 def read_channel(spark: SparkSession, store: str, channel: str) -> DataFrame:
     """Every payload published on a channel, read back as a batch table."""
-    return spark.read.schema(STORE_SCHEMA).parquet(store).where(F.col("channel") == channel)
+    return read_runs(spark, f"{store}/{channel}", STORE_SCHEMA, "run_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gazette.operators import changes as ch
 from gazette.operators.numbering import number_rows
 from gazette.session import use_json_semantics
+from gazette.sources import runlog
 
 D1, D2 = dt.date(2026, 12, 15), dt.date(2026, 12, 16)
 FORECASTS = "id bigint, zone_id bigint, description string, temperature int, forecast_date date"
@@ -134,11 +135,16 @@ def test_numbering_is_dense_ordered_and_layout_free(spark):
         assert [n for _, n in rows] == list(range(1, len(rows) + 1))
 
 
-def test_backfill_in_one_pass_equals_date_by_date(spark, sf001):
+def test_backfill_in_one_pass_equals_date_by_date(spark, sf001, scratch):
     from gazette.plans import refresh
 
-    one = refresh.refresh_backfill(spark, sf001).collect()
-    each = refresh.refresh_backfill(spark, sf001, dates_per_pass=1).collect()
+    for name in ("zones", "forecasts", "logs", "responses"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        # A week is enough: every date is a run of its own.
+        table = table.where(F.col("forecast_date") <= dt.date(2026, 12, 7)) if name == "responses" else table
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    one = refresh.refresh_backfill(spark, scratch).collect()
+    each = refresh.refresh_backfill(spark, scratch, dates_per_pass=1).collect()
     assert rows_of(one) == rows_of(each)
 
 
@@ -153,7 +159,7 @@ def test_backfill_resumes_without_redoing_finished_dates(spark, sf001):
     resumed = refresh.refresh_backfill(spark, sf001, store=store).collect()
     fresh = refresh.refresh_backfill(spark, sf001).collect()
     assert rows_of(resumed) == rows_of(fresh)
-    log = spark.read.parquet(store.log)
+    log = runlog.run_rows(spark, store.log)
     assert log.select("run_id").distinct().count() <= len(dates)
 
 
@@ -178,7 +184,7 @@ def test_refresh_stopped_after_its_swap_finishes_from_staged_data(spark, sf001):
         return sorted(r.op for r in refresh.read_events(spark, store).collect())
 
     def insert_notes(store):
-        return spark.read.parquet(store.log).where(G.col("message").startswith("New forecast")).count()
+        return runlog.run_rows(spark, store.log).where(G.col("message").startswith("New forecast")).count()
 
     assert ops(broken) == ops(clean) and "INSERT" in ops(clean)
     assert insert_notes(broken) == insert_notes(clean) > 0

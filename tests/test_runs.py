@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from gazette.plans import audit, bulletin, feeds, refresh, retry, runs
-from gazette.sources import runlog
+from gazette.plans.common import CHANGE_CHANNEL
+from gazette.sources import channels, runlog
 from gazette.streaming import stream_refresh
 from test_stored_outputs import clean_tables
 
@@ -114,6 +115,29 @@ def test_morning_run_mails_refreshed_forecasts_once(spark, scratch):
     assert tuple(idle) == (D[8], 0, 0, 0, None, None, None, None, None, None)
 
 
+def test_rerun_leaves_nothing_of_the_run_before(spark, scratch):
+    common = {"zones": ZONES, "zone_info": INFO, "members": [(1, "A", "a@x.org")], "forecasts": [(1, 1, "old", 1, D[5])]}
+    first = clean_tables(spark, f"{scratch}/1", **common, responses=[answer(1, 1, D[5]), answer(2, 2, D[5]), answer(3, 3, D[5], None)])
+    second = clean_tables(spark, f"{scratch}/2", **common, responses=[answer(4, 1, D[5])])
+    root = f"{scratch}/out"
+    assert runs.morning_run(spark, first, D[5], root=root).first()[1:4] == (1, 1, 1)
+    assert runs.morning_run(spark, second, D[5], root=root).first()[1:4] == (0, 1, 0)
+    store = refresh.RefreshStore(root)
+    assert [r.message[:10] for r in runlog.run_rows(spark, store.log).collect()] == ["Email disp"]
+    assert [(r.op, r.zone_id) for r in refresh.read_events(spark, store).collect()] == [("UPDATE", 1)]
+    assert [r.zone_id for r in channels.read_channel(spark, store.channels, CHANGE_CHANNEL).collect()] == [1]
+
+
+def test_corrected_refresh_replaces_every_date(spark, scratch):
+    responses = [answer(1, 1, D[0], None), answer(2, 1, D[0]), answer(3, 2, D[0]), answer(4, 2, D[0], None), answer(5, 3, D[1]), answer(6, 77, D[1])]
+    tables = clean_tables(spark, scratch, zones=ZONES, responses=responses, forecasts=[(1, 1, "a", 1, D[0]), (2, 1, "b", 1, D[0])])
+    assert sorted(map(tuple, runs.rerun_refresh(spark, tables).collect()), key=str) == sorted([
+        ("reject", D[0], 2, "Error fetching weather for Bam: fetch"), ("reject", D[1], 77, "Error fetching weather for : unknown_zone"),
+        ("insert", D[1], 3, "New forecast for zone id: 3"), ("event", D[0], 1, None), ("event", D[0], 1, None), ("event", D[1], 3, None),
+    ], key=str)
+    assert runs.rerun_refresh(spark, clean_tables(spark, f"{scratch}/none")).count() == 0
+
+
 def test_runs_of_one_date_stay_apart(spark, scratch):
     responses = [answer(1, 1, D[0]), answer(2, 2, D[0]), answer(3, 3, D[0], None), answer(4, 2, D[0]), answer(5, 3, D[1]), answer(6, 1, D[0])]
     tables = clean_tables(spark, scratch, zones=ZONES, responses=responses, forecasts=[(1, 1, "a", 1, D[0]), (2, 1, "b", 1, D[0])])
