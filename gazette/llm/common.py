@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,10 +50,14 @@ def worker_cache() -> dict:
     return _WORKER_CACHES[-1]
 
 
-def clear_worker_caches() -> None:
-    """Free what earlier jobs left in this worker; called by tasks that need its memory."""
+def free_worker_memory() -> None:
+    """Give back what earlier tasks left in this Python worker; for the start of tasks that need much."""
     if any(_WORKER_CACHES):
         for cache in _WORKER_CACHES:
             cache.clear()
         gc.enable()
         gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the C library keeps freed arrays otherwise
+    if trim:
+        trim(0)

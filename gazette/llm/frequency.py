@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gazette.llm.common import free_worker_memory
 from gazette.llm.hashing import mix
 
 SLICE_CHARS = 32_000_000  # text behind one table
@@ -98,6 +99,7 @@ def _send(docs: DataFrame, build: Callable, kinds: dict[int, str], n: int) -> Da
             yield pd.DataFrame(rows, columns=["kind", "slice", "keys", "counts", "marks"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_worker_memory()
         keys_of, held, size = build(), {}, 0
         for batch in batches:
             for kind, keys in keys_of(batch).items():

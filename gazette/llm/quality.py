@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazette.llm.common import clear_worker_caches, map_rows, prepare, texts
+from gazette.llm.common import free_worker_memory, map_rows, prepare, texts
 from gazette.llm.hashing import word_hashes
 
 SAMPLE_DOCS = 12_000  # labelled documents to learn from
@@ -174,6 +174,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS) -> Atte
     chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample)
 
     def build():
+        free_worker_memory()
+
         def apply(batch: pd.DataFrame) -> pd.DataFrame:
             x, starts = passages(batch["text"].tolist())
             rows = [x[a:b].tobytes() for a, b in zip(starts, starts[1:], strict=False)]
@@ -211,9 +213,10 @@ def score_of(text: Column, model: AttentionModel) -> Column:
     """The score of a text column (null counts as empty); only the texts pass through Python."""
 
     @F.pandas_udf("double")
-    def score(batch: pd.Series) -> pd.Series:
-        clear_worker_caches()
-        return pd.Series(model.score(*passages(batch.tolist())) if len(batch) else [], dtype="float64")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        free_worker_memory()
+        for batch in batches:
+            yield pd.Series(model.score(*passages(batch.tolist())) if len(batch) else [], dtype="float64")
 
     return score(F.coalesce(text.cast("string"), F.lit("")))
 
