@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from gazette.llm.common import map_rows, prepare, texts, worker_cache
+from gazette.llm.common import free_worker_memory, map_rows, prepare, texts, worker_cache
 from gazette.llm.pretokens import chunks, special_pattern
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -258,6 +258,7 @@ def load(file_text: str) -> SpeculativeBpe:
     """The encoder of a tokenizer file, built once per Python worker."""
     key = hashlib.sha256(file_text.encode()).hexdigest()
     if key not in _LOADED:
+        free_worker_memory()
         gc.disable()  # the caches hold millions of small objects and no cycles
         _LOADED[key] = SpeculativeBpe(file_text)
     return _LOADED[key]
