@@ -10,9 +10,9 @@ from gazette import schemas
 def file_stream(spark: SparkSession, tables_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     """A table's parquet files read as a stream with the declared schema.
 
-    The path is a pattern, as a stream takes a single file only from one. It matches this table alone.
+    Besides ``<table>.parquet``, a file or a folder, it takes numbered portions: ``<table>-<number>.parquet``.
     """
     reader = spark.readStream.schema(schemas.struct(table))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{tables_dir}/{table}[.]parquet")
+    return reader.parquet(f"{tables_dir}/{table}{{,-[0-9]*}}.parquet")
