@@ -110,6 +110,8 @@ def _send(docs: DataFrame, build: Callable, kinds: dict[int, str], n: int) -> Da
                 yield from emit(held)
                 held, size = {}, 0
         yield from emit(held)
+        held = {}
+        free_worker_memory()
 
     return docs.mapInPandas(run, "kind int, slice int, keys binary, counts binary, marks binary")
 
