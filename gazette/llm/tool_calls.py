@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gazette.functions.json import json_parts, single_json
 from gazette.session import shared_root, use_json_semantics
 
 _KEY = ["conv_id", "call_id"]
@@ -22,7 +23,9 @@ def argument_errors(calls: DataFrame, tools: DataFrame) -> DataFrame:
     """
     rules = F.map_from_entries(F.collect_list(F.struct("parameter", F.struct("type", "required"))))
     unique = tools.dropna(subset=["tool", "parameter"]).groupBy("tool", "parameter").agg(F.min("type").alias("type"), F.max("required").alias("required"))
-    known = calls.join(unique.groupBy("tool").agg(rules.alias("rules")), "tool", "left").withColumn("parsed", F.try_parse_json("arguments"))
+    known = calls.join(unique.groupBy("tool").agg(rules.alias("rules")), "tool", "left").select("*", *json_parts(F.col("arguments")))
+    # One value and nothing after it; other text stays as it is.
+    known = known.withColumn("parsed", single_json(F.col("__one"), F.col("__two"), F.col("__v0"))).drop("__one", "__two", "__v0")
     is_object = F.coalesce(F.schema_of_variant("parsed").startswith("OBJECT"), F.lit(False))
     given = F.when(is_object, F.expr("try_variant_get(parsed, '$', 'map<string, variant>')"))
     typed = known.withColumn("given", F.transform_values(given, lambda _, value: F.schema_of_variant(value)))

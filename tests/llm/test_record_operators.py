@@ -71,3 +71,12 @@ def test_repeated_and_unnamed_calls_keep_their_records(spark):
     assert calls == [(1, "add", []), (2, "add", again), (3, "add", again), (3, "add", again), (4, "add", unnamed), (5, "add", [])]
     answers = {record["content"]: (record["name"], errors) for role, record, errors in got if role == "tool"}
     assert answers == {"one": ("add", []), "two": ("add", again), "three": (None, unnamed), "four": ("add", [])}
+
+
+def test_text_after_the_arguments_is_an_error_and_kept(spark):
+    message = "conv_id long, turn int, role string, text string, call_id string, tool string, arguments string, needs array<string>"
+    rows = [(1, 1, "call", None, "a", "add", '{"x":1} and more text', None), (1, 2, "tool", "3", "a", None, None, None)]
+    tools = spark.createDataFrame([("add", "x", "number", True)], "tool string, parameter string, type string, required boolean")
+    call = next(r for r in tool_calls.format_chats(spark.createDataFrame(rows, message), tools).collect() if r.role == "call")
+    assert call.errors == ["arguments are not an object"]
+    assert json.loads(call.record)["arguments"] == '{"x":1} and more text'
