@@ -11,9 +11,10 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
+from gazette.operators import changes
 from gazette.plans import dispatch, refresh
 from gazette.sources import runlog
-from gazette.streaming import listener, stream_debounce, stream_refresh
+from gazette.streaming import bursts, listener, stream_debounce, stream_refresh
 from gazette.streaming.bursts import Debouncer
 from gazette.streaming.source import file_stream
 
@@ -154,3 +155,52 @@ def test_listener_runs_until_stopped_and_logs_each_burst(spark, sf001, scratch):
     log = listener.listener_log(spark, scratch, root).collect()
     assert len(log) == pq.read_table(f"{scratch}/logs.parquet").num_rows + 2
     assert len({r.id for r in log}) == len(log)
+
+
+def test_covering_blocks_hold_every_batch_once():
+    for n in [0, 1, 15, 16, 17, 255, 256, 1000, 5000]:
+        held = [b for size, first in bursts.covering_blocks(n) for b in range(first, first + size)]
+        assert sorted(held) == list(range(n))
+        assert len(bursts.covering_blocks(n)) <= 15 * 4
+
+
+def test_copies_are_known_however_many_batches_ago_they_came(spark, scratch, monkeypatch):
+    monkeypatch.setattr(bursts, "FAN", 2)  # merges blocks after a few batches
+    for k in range(6):
+        _write_events(f"{scratch}/notifications-{k}.parquet", [(1, "a", 0.0), (10 + k, "a", 60.0 * k)])
+        time.sleep(0.05)
+    got = stream_debounce.debounce_stream(spark, scratch, f"{scratch}/out", max_files=1).collect()
+    assert Counter(r.events for r in got) == {2: 1, 1: 5}
+
+
+def test_an_interrupted_flush_is_finished_before_new_events(spark, scratch, monkeypatch):
+    _write_events(f"{scratch}/notifications-0.parquet", [(1, "a", 0.0)])
+    debouncer = Debouncer(spark, f"{scratch}/out")
+    debouncer.take(file_stream(spark, scratch, "notifications"))
+
+    def lost(*_):
+        raise OSError("made up: the marker cannot be written")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(bursts, "touch", lost)
+        try:
+            debouncer.flush()
+        except OSError:
+            pass
+    _write_events(f"{scratch}/notifications-1.parquet", [(2, "a", 1.0)])
+    debouncer.take(file_stream(spark, scratch, "notifications"))
+    debouncer.flush()
+    assert sorted(r.events for r in debouncer.bursts().collect()) == [1, 1]
+
+
+def test_running_listener_decodes_payloads_and_finds_their_bursts(spark, sf001, scratch):
+    split_table(sf001, "notifications", scratch, 3, "seq")
+    got = listener.listener_payloads(spark, scratch, f"{scratch}/out", max_files=1).collect()
+    mine = spark.read.parquet(f"{sf001}/notifications.parquet").where("channel = 'forecast_changes'")
+    want = changes.decode_payload(mine).collect()
+    assert Counter((r.seq, r.received_at, r.kind, r.parsed) for r in got) == Counter((r.seq, r.received_at, r.kind, r.parsed) for r in want)
+    batch = {r.first_at: r.events for r in dispatch.debounce(spark, sf001).where("channel = 'forecast_changes'").collect()}
+    assert Counter(r.burst_first_at for r in got) == batch
+    # Started again over the same folder, it repeats nothing.
+    again = listener.listener_payloads(spark, scratch, f"{scratch}/out", max_files=1).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, got))
