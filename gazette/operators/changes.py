@@ -156,8 +156,11 @@ def decoded_columns(rows: DataFrame, keep: list[str]) -> DataFrame:
     return staged.select(*keep, kind.alias("kind"), parsed.alias("parsed"))
 
 
+def insert_message() -> Column:
+    """The log message of an inserted row."""
+    return F.concat(F.lit("New forecast for zone id: "), F.col("zone_id").cast("string"))
+
+
 def insert_log(changes: DataFrame) -> DataFrame:
     """One message per inserted row; updates and deletes log nothing."""
-    return changes.where(F.col("op") == "INSERT").select(
-        "zone_id", F.concat(F.lit("New forecast for zone id: "), F.col("zone_id").cast("string")).alias("message")
-    )
+    return changes.where(F.col("op") == "INSERT").select("zone_id", insert_message().alias("message"))

@@ -6,7 +6,7 @@ paths are read from the binary variant rather than by re-parsing text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazette.functions.json import json_parts, single_json, strict_int_of, variant_path, variant_type
@@ -93,11 +93,15 @@ def with_zone_check(parsed: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def reject_message() -> Column:
+    """The log message of a rejected response, naming the city (empty when unknown) and the reason."""
+    return F.concat(F.lit("Error fetching weather for "), F.coalesce(F.col("city"), F.lit("")), F.lit(": "), F.col("reason"))
+
+
 def reject_log(checked: DataFrame) -> DataFrame:
-    """One message per rejected response, naming the city (empty when unknown) and the reason."""
-    message = F.concat(F.lit("Error fetching weather for "), F.coalesce(F.col("city"), F.lit("")), F.lit(": "), F.col("reason"))
+    """One message per rejected response."""
     return checked.where(F.col("reason").isNotNull()).select(
-        "seq", "zone_id", "forecast_date", "city", "reason", message.alias("message")
+        "seq", "zone_id", "forecast_date", "city", "reason", reject_message().alias("message")
     )
 
 

@@ -39,6 +39,11 @@ def bulletin_rows(zones: DataFrame, forecasts: DataFrame, zone_info: DataFrame,
         F.col("description").alias("weather"),
         "temperature",
     )
+    return section_fields(day, zones, zone_info)
+
+
+def section_fields(day: DataFrame, zones: DataFrame, zone_info: DataFrame) -> DataFrame:
+    """Join zones and editorial rows to ``day``: zone_id, weather, temperature and what tells bulletins apart."""
     z = zones.select(F.col("id").alias("zone_id"), "offset_label", "country", "city")
     info = zone_info.where(F.col("zone_id").isNotNull()).select(
         F.col("id").alias("info_id"),
@@ -49,8 +54,7 @@ def bulletin_rows(zones: DataFrame, forecasts: DataFrame, zone_info: DataFrame,
         "video_url",
     )
     return day.join(z, "zone_id").join(info, "zone_id").select(
-        "edition_date",
-        "zone_id",
+        *[c for c in day.columns if c not in ("weather", "temperature")],
         "info_id",
         "offset_label",
         "country",
@@ -64,13 +68,13 @@ def bulletin_rows(zones: DataFrame, forecasts: DataFrame, zone_info: DataFrame,
     )
 
 
-def order_sections(rows: DataFrame) -> DataFrame:
-    """Add ``section_no`` 1..n per edition: label as binary text with NULLs last, then zone, then info."""
+def order_sections(rows: DataFrame, key: str = "edition_date") -> DataFrame:
+    """Add ``section_no`` 1..n per edition (or other ``key``): label as binary text with NULLs last, then zone, then info."""
     return number_rows(
         rows,
         [F.col("offset_label").asc_nulls_last(), F.col("zone_id").asc(), F.col("info_id").asc()],
         name="section_no",
-        within=["edition_date"],
+        within=[key],
     )
 
 
@@ -103,10 +107,12 @@ def editions(spark: SparkSession, dates: list[dt.date]) -> DataFrame:
     return spark.createDataFrame([(d,) for d in sorted(set(dates))], "edition_date date")
 
 
-def assemble_bulletins(sections: DataFrame, dates: DataFrame, header: str = HEADER, footer: str = FOOTER) -> DataFrame:
-    """One bulletin per edition: header, fragments in ``section_no`` order, footer.
+def assemble_bulletins(
+    sections: DataFrame, dates: DataFrame, header: str = HEADER, footer: str = FOOTER, key: str = "edition_date"
+) -> DataFrame:
+    """One bulletin per edition (or other ``key`` of ``dates``): header, fragments in ``section_no`` order, footer.
 
-    ``sections`` has edition_date, section_no and fragment. An edition with no sections
+    ``sections`` has the key, section_no and fragment. An edition with no sections
     is header plus footer; one NULL fragment makes the whole html NULL, and
     ``null_sections`` counts them. Fragments are first joined in chunks of ``CHUNK``
     sections, then chunks per edition.
@@ -115,25 +121,25 @@ def assemble_bulletins(sections: DataFrame, dates: DataFrame, header: str = HEAD
         return F.array_join(F.transform(F.array_sort(arr), lambda x: x[field]), "")
 
     chunks = (
-        sections.groupBy("edition_date", F.floor((F.col("section_no") - 1) / CHUNK).alias("chunk"))
+        sections.groupBy(key, F.floor((F.col("section_no") - 1) / CHUNK).alias("chunk"))
         .agg(
             ordered(F.collect_list(F.struct("section_no", "fragment")), "fragment").alias("text"),
             F.count(F.lit(1)).alias("n"),
             F.count_if(F.col("fragment").isNull()).alias("nulls"),
         )
     )
-    body = chunks.groupBy("edition_date").agg(
+    body = chunks.groupBy(key).agg(
         ordered(F.collect_list(F.struct("chunk", "text")), "text").alias("body"),
         F.sum("n").alias("sections"),
         F.sum("nulls").alias("null_sections"),
     )
-    joined = dates.select("edition_date").join(body, "edition_date", "left")
+    joined = dates.select(key).join(body, key, "left")
     sections_n = F.coalesce(F.col("sections"), F.lit(0)).cast("bigint")
     nulls_n = F.coalesce(F.col("null_sections"), F.lit(0)).cast("bigint")
     html = F.when(nulls_n > 0, F.lit(None).cast("string")).otherwise(
         F.concat(F.lit(header), F.coalesce(F.col("body"), F.lit("")), F.lit(footer))
     )
-    return joined.select("edition_date", sections_n.alias("sections"), nulls_n.alias("null_sections"), html.alias("html"))
+    return joined.select(key, sections_n.alias("sections"), nulls_n.alias("null_sections"), html.alias("html"))
 
 
 def zones_left_out(zones: DataFrame, forecasts: DataFrame, zone_info: DataFrame, edition: dt.date) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from gazette.plans import audit, bulletin, feeds, refresh, retry, runs
+from gazette.plans import audit, bulletin, feeds, refresh, retry, runs, service
 from gazette.plans.common import CHANGE_CHANNEL
 from gazette.sources import channels, runlog
 from gazette.streaming import stream_refresh
@@ -145,6 +145,31 @@ def test_runs_of_one_date_stay_apart(spark, scratch):
     assert found(runs.refresh_runs(spark, tables)) == [(1, [D[0]], 3, 2, 1, 1, 2), (2, [D[0], D[1]], 2, 2, 0, 1, 1)]
 
 
+def test_service_mails_the_forecasts_as_each_run_left_them(spark, scratch):
+    # Made-up runs: 1 updates and inserts, 2 only rejects, 3 corrects zone 2, 4 changes another date.
+    responses = [
+        answer(1, 1, D[5]), answer(2, 2, D[5]), answer(3, 3, D[5], None), answer(4, 3, D[5], None), answer(5, 2, D[5]), answer(6, 3, D[6]), answer(7, 3, D[5]),
+    ]
+    tables = clean_tables(
+        spark, scratch, zones=ZONES, zone_info=INFO, members=[(1, "A", "a@x.org"), (2, "B", "b@x.org")], responses=responses,
+        forecasts=[(1, 1, "old", 1, D[5]), (2, 1, "old", 1, D[5])],
+    )
+    landings = [(1, 1), (2, 1), (3, 1), (4, 2), (5, 3), (6, 4)]  # response 7 belongs to no run
+    spark.createDataFrame(landings, "seq long, run_id long").write.parquet(f"{tables}/landings.parquet")
+    root, day = f"{scratch}/out", AT.date()
+    assert found(service.run_service(spark, tables, root)) == [
+        (1, day, 3, 2, 0, 2, "success", None), (3, day, 1, 2, 0, 2, "success", None), (4, day, 1, 2, 0, 2, "success", None)
+    ]
+    html = {r.run_id: r.html for r in spark.read.parquet(f"{root}/bulletins").collect()}
+    assert [("Sol 2" in html[r], "Sol 5" in html[r]) for r in (1, 3, 4)] == [(True, False), (False, True), (False, True)]
+    assert "old" not in html[1] and "Sol 1" in html[4]
+    left = spark.read.parquet(f"{root}/forecasts").select("id", "zone_id", "description", "forecast_date")
+    assert found(left) == [(1, 1, "Sol 1", D[5]), (2, 1, "Sol 1", D[5]), (3, 2, "Sol 5", D[5]), (4, 3, "Sol 6", D[6])]
+    assert spark.read.parquet(f"{root}/outbox").count() == 6
+    log = [r.message for r in runlog.run_rows(spark, f"{root}/log").orderBy("id").collect()]
+    assert [m.split(" ")[0] for m in log] == ["Error", "New", "Email", "Error", "Email", "New", "Email"]
+
+
 def test_streamed_refresh_logs_rejects_and_inserts_once(spark, scratch):
     tables = clean_tables(spark, scratch, zones=ZONES, forecasts=[(1, 1, "a", 1, D[0])])
     root = f"{scratch}/out"
