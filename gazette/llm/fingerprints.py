@@ -93,13 +93,14 @@ def compare_neighbours(docs: DataFrame, gram: int = GRAM, window: int = WINDOW)
 
     The edited text has the last quarter of the code points replaced by as many from the
     start of the next document, in ascending doc_id; rows that share an id follow each other
-    by their text, and rows without an id are left out, having no place in the order. Text
-    is shuffled once. A single document is its own successor.
+    by their text. Rows without an id have no place in that order: an empty text follows each.
+    Text is shuffled once. A single document is its own successor.
     """
     spark = docs.sparkSession
     prepare(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = with_next(texts(docs).where("doc_id IS NOT NULL"), parts)
+    rows = texts(docs)
+    dealt = with_next(rows.where("doc_id IS NOT NULL"), parts)
     ordered = dealt.repartition(parts, "span").sortWithinPartitions("span", "follower", "doc_id", "text")
 
     def row(doc: tuple, following: tuple) -> tuple:
@@ -123,7 +124,13 @@ def compare_neighbours(docs: DataFrame, gram: int = GRAM, window: int = WINDOW)
                 span, last = at, None if follower else doc
             yield pd.DataFrame(out, columns=[c.split()[0] for c in RESULT.split(", ")])
 
-    return ordered.mapInPandas(run, RESULT)
+    def run_alone(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        nothing = (None, "", fingerprint("", gram, window))
+        for batch in batches:
+            out = [row((None, text, fingerprint(text, gram, window)), nothing) for text in batch["text"]]
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in RESULT.split(", ")])
+
+    return ordered.mapInPandas(run, RESULT).unionAll(rows.where("doc_id IS NULL").mapInPandas(run_alone, RESULT))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

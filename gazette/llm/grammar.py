@@ -29,6 +29,7 @@ from gazette.llm.pretokens import chunks, special_pattern
 from gazette.session import job_dir
 
 END_ID = 1
+NO_ID = -(1 << 63)  # stands in the files for a missing document id
 SHARD_IDS = 1 << 20
 LEAST_COUNT = 32
 MOST_RULES = 12_000
@@ -178,12 +179,15 @@ def write_grammars(docs: DataFrame, path: str, file_text: str, end_id: int = END
     Every document ends with ``end_id``. Rows are dealt to id ranges and sorted there, so text
     is shuffled once and no task holds more than a shard of about SHARD_IDS ids. The files are
     Parquet, one row per shard: ``part`` and ``shard`` give the order, ``payload`` the bytes.
+    Documents without an id come first, dealt by a hash of their text, as there may be many.
     """
     spark = docs.sparkSession
     prepare(spark)
     shared = spark.sparkContext.broadcast(file_text)
     # Rows that share an id are ordered by their text.
-    ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    tie = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("tie")
+    rows = texts(docs).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), tie, "text")
+    ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie", "text").drop("tie")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
@@ -230,16 +234,16 @@ def read_positions(spark: SparkSession, path: str) -> DataFrame:
                 sums = [zlib.crc32(ids[a : a + n].tobytes()) for a, n in zip(shard.starts, shard.counts, strict=True)]
                 yield pd.DataFrame({"doc_id": shard.doc_ids, "start": base + shard.starts, "n_tokens": shard.counts, "ids_crc32": sums})
 
-    return placed.select("payload", "base").mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    found = placed.select("payload", "base").mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return found.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
 
 
 def token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all ``documents`` as grammar shards, then report what the files hold.
 
-    A document without an id cannot be ordered by one and is left out; null texts have only
-    the end id.
+    Documents without an id come first; null texts have only the end id.
     """
     path = job_dir(spark, "token_grammars")
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").where("doc_id IS NOT NULL")
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     write_grammars(docs, path, tokenizer_text(tokenizer_dir))
     return read_positions(spark, path)

@@ -221,3 +221,24 @@ def test_empty_tables(spark, empty, docs):
     assert quality.train(docs, no_labels) is None
     assert quality.score_documents(docs, None).where("score = 0.5").count() == docs.count()
     assert decontamination.find_passages(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_texts_without_ids_are_fingerprinted_and_written(spark, library, scratch):
+    docs = spark.createDataFrame([(None, "some words"), (None, "some words"), (None, None), (7, "more words")], "doc_id long, text string")
+    alone = [r for r in fingerprints.compare_neighbours(docs).collect() if r.doc_id is None]
+    assert sorted(r.n_chars for r in alone) == [0, 10, 10]
+    assert {r.edited_sha256 for r in alone if r.n_chars} == {hashlib.sha256(b"some wor").hexdigest()}
+    grammar.write_grammars(docs, f"{scratch}/ids", bpe.tokenizer_text())
+    placed = sorted(grammar.read_positions(spark, f"{scratch}/ids").collect(), key=lambda r: (r.start, r.n_tokens))
+    sizes = [len(library.encode(t, add_special_tokens=False).ids) + 1 for t in ("some words", "some words", "", "more words")]
+    assert [r.doc_id for r in placed] == [None, None, None, 7]
+    assert placed[-1].start == sum(sizes[:3]) and sorted(r.n_tokens for r in placed) == sorted(sizes)
+
+
+def test_texts_that_share_a_long_stretch_share_a_kept_hash():
+    rng = np.random.default_rng(3)
+    letters = lambda n: "".join(rng.choice(list("abcdé "), n))
+    for _ in range(50):
+        shared = letters(fingerprints.GRAM + fingerprints.WINDOW - 1)
+        one, two = (fingerprints.fingerprint(letters(rng.integers(0, 900)) + shared + letters(rng.integers(0, 900))) for _ in range(2))
+        assert len(np.intersect1d(one["hash"], two["hash"]))
