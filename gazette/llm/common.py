@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gazette.session import ship_package
 
 ROWS_PER_BATCH = 500
-BYTES_PER_BATCH = "32m"  # a longer row makes a batch of its own
+BYTES_PER_BATCH = "8m"  # a longer row makes a batch of its own
 
 
 def prepare(spark: SparkSession) -> None:
@@ -50,14 +50,22 @@ def worker_cache() -> dict:
     return _WORKER_CACHES[-1]
 
 
+_M_MMAP_THRESHOLD = -3  # number of that setting in the C library
+_LARGE_ARRAY = 4 << 20
+
+
 def free_worker_memory() -> None:
-    """Give back what earlier tasks left in this Python worker; for the start of tasks that need much."""
+    """Give back what earlier tasks left in this Python worker; for the start of tasks that need much.
+
+    From then on, arrays of 4 MB or more go back to the system as soon as they are freed.
+    """
     if any(_WORKER_CACHES):
         for cache in _WORKER_CACHES:
             cache.clear()
         gc.enable()
         gc.collect()
     pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the C library keeps freed arrays otherwise
-    if trim:
-        trim(0)
+    library = ctypes.CDLL(None)
+    if hasattr(library, "malloc_trim"):  # the C library keeps freed arrays otherwise
+        library.malloc_trim(0)
+        library.mallopt(_M_MMAP_THRESHOLD, _LARGE_ARRAY)

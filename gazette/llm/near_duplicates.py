@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazette.llm.common import prepare, texts
+from gazette.llm.common import free_worker_memory, prepare, texts
 from gazette.llm.components import components
 from gazette.llm.frequency import BLOOM, CountTables
 from gazette.llm.hashing import mix, window_hashes, word_hashes
@@ -98,6 +98,7 @@ def _describe(docs: DataFrame, tables: CountTables) -> DataFrame:
         return pd.DataFrame(rows, columns=[c.split()[0] for c in _SETS.split(", ")]).astype({"set_id": "Int64"})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_worker_memory()
         held, size, seen = [], 0, set()
         for batch in batches:
             held.append(batch)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazette.llm.common import prepare, texts
+from gazette.llm.common import free_worker_memory, prepare, texts
 from gazette.llm.frequency import EXACT, MARKED, CountTables
 from gazette.llm.hashing import BYTE_CODES, mix, window_hashes, winnow
 from gazette.session import job_dir
@@ -192,6 +192,7 @@ def _sift(rows: DataFrame, tables: CountTables, spread: int) -> DataFrame:
         return frame.astype({"anchor": "Int64", "parts": "Int32", "sought": "boolean"})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_worker_memory()
         held, size = [], 0
         for batch in batches:
             held.append(batch)
@@ -213,6 +214,7 @@ def _spans(row_key: int, begin: int, hit: np.ndarray) -> tuple[int, np.ndarray,
 
 def _search_shard(group: pd.DataFrame) -> pd.DataFrame:
     """Repeated windows among the stretches of one shard."""
+    free_worker_memory()
     sizes = group["body"].str.len().to_numpy()
     data = np.frombuffer(b"".join(group["body"]), np.uint8)
     begin = np.cumsum(sizes) - sizes
