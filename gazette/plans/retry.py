@@ -12,7 +12,7 @@ from gazette.operators.changes import next_id
 from gazette.operators.delivery import NULL_ADDRESS, fan_out
 from gazette.operators.latest import latest_per_key
 from gazette.operators.numbering import number_rows
-from gazette.plans.bulletin import bulletins
+from gazette.plans.bulletin import store_bulletins
 from gazette.plans.common import RUN_CLOCK, Tables
 from gazette.session import job_dir, path_exists
 from gazette.sources.tables import write_table
@@ -45,12 +45,13 @@ def dispatch_retry(spark: SparkSession, tables_dir: str, root: str | None = None
     failed = latest_per_key(attempts, ["burst_id"], ["id"]).where("status = 'failure'")
     bursts = write_table(failed.select("burst_id", "closed_at", utc_date(F.col("closed_at")).alias("edition_date")), f"{run}/bursts")
     dates = [r[0] for r in bursts.select("edition_date").distinct().collect()]
-    editions = write_table(bulletins(spark, t, dates), f"{run}/editions")
-    bodies = write_table(bursts.join(editions.select("edition_date", "html"), "edition_date"), f"{run}/bulletins")
+    # Each edition's text is stored once; a burst's row names it by its date.
+    editions = store_bulletins(spark, t, dates, f"{run}/editions")
+    bodies = write_table(bursts.join(editions, "edition_date"), f"{run}/bulletins")
 
     everyone = F.lit("all").alias("list")
     members = t.members.select(everyone, F.col("id").alias("member_id"), F.col("email").alias("recipient"))
-    mailed = bodies.where("html IS NOT NULL").select(everyone, "burst_id", "edition_date")
+    mailed = bodies.where("null_sections = 0").select(everyone, "burst_id", "edition_date")
     queued = outbox.where("error IS NULL").select("burst_id", "member_id")
     error = F.when(F.col("recipient").isNull(), F.lit(NULL_ADDRESS)).alias("error")
     due = fan_out(mailed, members, "list", member_id="member_id").join(queued, ["burst_id", "member_id"], "left_anti")
@@ -59,7 +60,7 @@ def dispatch_retry(spark: SparkSession, tables_dir: str, root: str | None = None
 
     faults = messages.where("error IS NOT NULL").select("burst_id", "error").distinct()
     no_members = F.lit(t.members.isEmpty())
-    cause = F.when(no_members, "no members").when(F.col("html").isNull(), "null bulletin").otherwise(F.col("error"))
+    cause = F.when(no_members, "no members").when(F.col("null_sections") > 0, "null bulletin").otherwise(F.col("error"))
     outcomes = bodies.join(faults, "burst_id", "left").select(
         "burst_id", "closed_at", F.lit(now).alias("attempted_at"),
         F.when(cause.isNull(), "success").otherwise("failure").alias("status"), cause.alias("cause"),

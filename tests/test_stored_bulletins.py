@@ -6,7 +6,7 @@ import datetime as dt
 from pathlib import Path
 
 
-from gazette.plans import bulletin
+from gazette.plans import bulletin, retry
 from gazette.plans.common import Tables
 from test_stored_outputs import DAY, clean_tables
 
@@ -41,3 +41,12 @@ def test_edition_with_a_null_field_has_no_text(spark, scratch):
     bulletin.store_bulletins(spark, t, [TODAY], f"{scratch}/b")
     assert [tuple(r)[1:] for r in bulletin.read_bulletins(spark, f"{scratch}/b").collect()] == [(TODAY, 40, 8, None)]
     assert not texts(f"{scratch}/b")
+
+
+def test_retried_bursts_share_the_text_of_their_edition(spark, scratch):
+    tables = seeded(spark, f"{scratch}/t")
+    failed = [(i, i, DAY, DAY, "failure", "null address") for i in (1, 2, 3)]
+    spark.createDataFrame(failed, retry.DISPATCHES_SCHEMA).write.parquet(f"{tables}/dispatches.parquet")
+    spark.createDataFrame([], retry.OUTBOX_SCHEMA).write.parquet(f"{tables}/outbox.parquet")
+    assert retry.dispatch_retry(spark, tables, f"{scratch}/out").count() == 3
+    assert len(texts(f"{scratch}/out")) == 1
