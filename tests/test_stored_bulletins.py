@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+import pytest
 
-from gazette.plans import bulletin, retry
-from gazette.plans.common import Tables
-from test_stored_outputs import DAY, clean_tables
+from gazette.plans import bulletin, dispatch, retry
+from gazette.plans.common import CHANGE_CHANNEL, Tables
+from gazette.session import shared_root
+from gazette.streaming import listener
+from test_stored_outputs import DAY, clean_tables, note
 
 TODAY = DAY.date()
 ZONES = [(i, f"UTC{i % 7:+03d}" if i % 5 else None, "Land", f"City {i}") for i in range(1, 41)]
@@ -50,3 +53,24 @@ def test_retried_bursts_share_the_text_of_their_edition(spark, scratch):
     spark.createDataFrame([], retry.OUTBOX_SCHEMA).write.parquet(f"{tables}/outbox.parquet")
     assert retry.dispatch_retry(spark, tables, f"{scratch}/out").count() == 3
     assert len(texts(f"{scratch}/out")) == 1
+
+
+@pytest.mark.parametrize("job", [dispatch.burst_bulletins])
+def test_bursts_of_a_day_share_one_text(spark, scratch, job):
+    tables = seeded(spark, f"{scratch}/t", notifications=[note(i, 60 * i) for i in range(5)])
+    folder = f"{shared_root(spark)}/gazette/{job.__name__}"
+    before = len(texts(folder))
+    assert job(spark, tables).count() == 5
+    # The listener closes what has ended when notifications arrive, and the last burst afterwards.
+    assert len(texts(folder)) - before == (2 if job.__module__ == listener.__name__ else 1)
+
+
+def test_later_dispatch_leaves_the_texts_of_earlier_bursts(spark, scratch):
+    store, first = dispatch.DispatchStore(f"{scratch}/store"), Tables(spark, seeded(spark, f"{scratch}/1"))
+    later = Tables(spark, seeded(spark, f"{scratch}/2", forecasts=[(1, 1, "Chuva", 5, TODAY)]))
+    for t, s in ((first, 0), (later, 600)):
+        at = DAY + dt.timedelta(seconds=s)
+        burst = spark.createDataFrame([(CHANGE_CHANNEL, at, at, at, 1)], "channel string, first_at timestamp, last_at timestamp, closed_at timestamp, events bigint")
+        dispatch.dispatch_bursts(spark, t, burst, store)
+    mailed = dispatch.mailed_bulletins(spark, store).orderBy("burst_first_at").collect()
+    assert [("Sol" in r.html, "Chuva" in r.html) for r in mailed] == [(True, False), (False, True)]
