@@ -6,7 +6,9 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from gazette.operators import delivery
 from gazette.plans import bulletin, dispatch, retry
 from gazette.plans.common import CHANGE_CHANNEL, Tables
 from gazette.session import shared_root
@@ -74,3 +76,12 @@ def test_later_dispatch_leaves_the_texts_of_earlier_bursts(spark, scratch):
         dispatch.dispatch_bursts(spark, t, burst, store)
     mailed = dispatch.mailed_bulletins(spark, store).orderBy("burst_first_at").collect()
     assert [("Sol" in r.html, "Chuva" in r.html) for r in mailed] == [(True, False), (False, True)]
+
+
+def test_messages_are_made_by_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(delivery, "PAIRS_PER_TASK", 100)
+    bursts = spark.range(50).selectExpr("'c' AS channel", "id AS burst").coalesce(1)
+    members = spark.range(40).selectExpr("'c' AS channel", "id AS send_order").coalesce(1)
+    pairs = delivery.fan_out(bursts, members)
+    per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000 and max(per_task) <= 400
