@@ -8,8 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from gazette.operators import delivery
-from gazette.plans import bulletin, dispatch, retry
+from gazette.operators import delivery, report
+from gazette.plans import bulletin, dispatch, retry, service
 from gazette.plans.common import CHANGE_CHANNEL, Tables
 from gazette.session import shared_root
 from gazette.streaming import listener
@@ -85,3 +85,17 @@ def test_messages_are_made_by_as_many_tasks_as_they_need(spark, monkeypatch):
     pairs = delivery.fan_out(bursts, members)
     per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 2000 and max(per_task) <= 400
+
+
+def test_service_writes_each_text_without_staging_sections(spark, monkeypatch):
+    def staged(*_, **__):
+        raise AssertionError("sections are numbered, which stages them")
+
+    monkeypatch.setattr(report, "number_rows", staged)
+    t = {"zones": spark.createDataFrame(ZONES, "id bigint, offset_label string, country string, city string")}
+    t["zone_info"] = spark.createDataFrame(INFO, "id bigint, zone_id bigint, description string, trivia string, image_url string, video_url string")
+    t["forecasts"] = spark.createDataFrame([(1, 1, "Sol", 1, TODAY)], "id bigint, zone_id bigint, description string, temperature int, forecast_date date")
+    mailings = spark.createDataFrame([(7, TODAY)], "run_id bigint, edition_date date")
+    changes = spark.createDataFrame([(2, TODAY, "Sol", 2, 7)], "zone_id bigint, forecast_date date, description string, temperature int, run_id bigint")
+    sections = service.sections_of_runs(Tables(spark, "").replacing(**t), mailings, changes)
+    assert sorted((r.run_id, r.zone_id) for r in sections.collect()) == [(7, 1), (7, 2)]
