@@ -57,7 +57,7 @@ def test_retried_bursts_share_the_text_of_their_edition(spark, scratch):
     assert len(texts(f"{scratch}/out")) == 1
 
 
-@pytest.mark.parametrize("job", [dispatch.burst_bulletins, listener.change_listener, dispatch.dispatch, dispatch.dispatch_log])
+@pytest.mark.parametrize("job", [dispatch.burst_bulletins, listener.change_listener, dispatch.dispatch, dispatch.dispatch_log, listener.listener_log])
 def test_bursts_of_a_day_share_one_text(spark, scratch, job):
     tables = seeded(spark, f"{scratch}/t", notifications=[note(i, 60 * i) for i in range(5)])
     folder = f"{shared_root(spark)}/gazette/{job.__name__}"
