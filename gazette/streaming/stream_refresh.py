@@ -34,6 +34,8 @@ APPLIED_SCHEMA = "zone_id bigint, seq bigint, forecast_date date"
 def _paths(store: RefreshStore, batch_id: int) -> dict[str, str]:
     b = f"{store.root}/batches/{batch_id}"
     return {
+        "checked": f"{b}/checked",
+        "fresh": f"{b}/fresh",
         "rejects": f"{store.quarantine}/batch_id={batch_id}",
         "state": f"{b}/state",
         "applied": f"{b}/applied",
@@ -53,7 +55,8 @@ def _applied(spark: SparkSession, store: RefreshStore) -> DataFrame:
 def stage_batch(spark: SparkSession, store: RefreshStore, landed: DataFrame, zones: DataFrame, batch_id: int, now: dt.datetime) -> None:
     """Compute a batch's next partitions, applied seqs, rejects and events, and stage them."""
     p = _paths(store, batch_id)
-    checked = ingest.with_zone_check(ingest.parse_responses(landed), zones)
+    # Bodies are parsed here and nowhere after.
+    checked = write_table(ingest.with_zone_check(ingest.parse_responses(landed), zones), p["checked"])
     rejects = ingest.reject_log(checked)
     if path_exists(spark, store.quarantine):  # copies of a response may come in several batches
         earlier = spark.read.schema(REJECTS_SCHEMA).parquet(store.quarantine).where(F.col("batch_id") < batch_id)
@@ -63,6 +66,7 @@ def stage_batch(spark: SparkSession, store: RefreshStore, landed: DataFrame, zon
     applied = _applied(spark, store)
     prior = applied.select(*KEYS, F.col("seq").alias("__prior"))
     fresh = best.join(prior, KEYS, "left").where(F.col("__prior").isNull() | (F.col("seq") > F.col("__prior"))).drop("__prior")
+    fresh = write_table(fresh, p["fresh"])
     dates = [r[0] for r in fresh.select("forecast_date").distinct().collect()]
     state = read_state(spark, store)
     start = ch.next_id(state)

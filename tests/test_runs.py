@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from gazette.operators import ingest
 from gazette.plans import audit, bulletin, feeds, refresh, retry, runs, service
 from gazette.plans.common import CHANGE_CHANNEL
 from gazette.sources import channels, runlog
@@ -178,3 +181,17 @@ def test_streamed_refresh_logs_rejects_and_inserts_once(spark, scratch):
         got = found(stream_refresh.refresh_stream_log(spark, tables, root))
         assert got == [("insert", 2, D[0], "New forecast for zone id: 2"), ("reject", 3, D[0], "Error fetching weather for Cix: fetch")]
     assert runlog.run_rows(spark, refresh.RefreshStore(root).log).count() == 2
+
+
+def test_streamed_refresh_parses_each_body_once(spark, scratch, monkeypatch):
+    parse, parsed = ingest.parse_responses, spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_seq):
+        parsed.add(1)
+        return True
+
+    monkeypatch.setattr(ingest, "parse_responses", lambda landed: parse(landed).where(counted("seq")))
+    tables = clean_tables(spark, scratch, zones=ZONES, responses=[answer(i, i, D[0]) for i in (1, 2, 3)])
+    assert stream_refresh.refresh_stream_log(spark, tables).count() == 3
+    assert parsed.value == 3
