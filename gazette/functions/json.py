@@ -30,6 +30,25 @@ def single_json(one: Column, two: Column, v0: Column) -> Column:
     return F.when((one == 1) & (two == 2) & v0.isNotNull(), v0)
 
 
+def enclosed_parts(text: Column) -> list[Column]:
+    """A strict parse in one pass, as columns ``__enclosed`` and ``__alone`` for ``enclosed_json``.
+
+    The text is parsed as the first element of ``[text,null]``. Text after the first value could
+    close that array early, but then the second element is a null of the text's own, so only text
+    with a ``null`` in it needs its elements counted (``__alone``, NULL for all other text).
+    """
+    one, two = (F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in ("]", ",0]"))
+    return [
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]"))).alias("__enclosed"),
+        F.when(text.contains("null"), F.coalesce((one == 1) & (two == 2), F.lit(False))).alias("__alone"),
+    ]
+
+
+def enclosed_json(enclosed: Column, alone: Column) -> Column:
+    """A VARIANT array that starts with the text's value, if that was exactly one, else SQL NULL."""
+    return F.when(F.coalesce(alone, F.is_variant_null(variant_path(enclosed, "$[1]"))), enclosed)
+
+
 def variant_path(v: Column, path: str) -> Column:
     """The VARIANT at a JSON path, SQL NULL when the path is absent."""
     return F.try_variant_get(v, path, "variant")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gazette.functions.json import json_parts, single_json, strict_int_of, variant_path, variant_type
+from gazette.functions.json import enclosed_json, enclosed_parts, strict_int_of, variant_path, variant_type
 from gazette.functions.text import code_points, percent_encode
 from gazette.operators.layout import spread
 from gazette.session import use_json_semantics
@@ -18,8 +18,9 @@ from gazette.session import use_json_semantics
 REASONS = ["fetch", "bad_json", "missing_field", "bad_integer", "too_long"]
 UNKNOWN_ZONE = "unknown_zone"
 
-TEMP_PATH = "$.current_condition[0].temp_C"
-DESC_PATH = "$.current_condition[0].lang_pt[0].value"
+# Paths into an array that starts with the body's value.
+TEMP_PATH = "$[0].current_condition[0].temp_C"
+DESC_PATH = "$[0].current_condition[0].lang_pt[0].value"
 DESC_LIMIT = 100
 
 
@@ -46,8 +47,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     keep = ["seq", "zone_id", "forecast_date"]
     parsed = (
         spread(responses)
-        .select(*keep, "error", "body", *json_parts(F.col("body")))
-        .select(*keep, "error", "body", single_json(F.col("__one"), F.col("__two"), F.col("__v0")).alias("__v"))
+        .select(*keep, "error", "body", *enclosed_parts(F.col("body")))
+        .select(*keep, "error", "body", enclosed_json(F.col("__enclosed"), F.col("__alone")).alias("__v"))
         .select(*keep, "error", "body", "__v", variant_path(F.col("__v"), TEMP_PATH).alias("__t"), variant_path(F.col("__v"), DESC_PATH).alias("__d"))
         .select(
             *keep, "error", "body", "__v", "__t", "__d",

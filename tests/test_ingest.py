@@ -7,6 +7,7 @@ import json
 
 import pytest
 
+from gazette.functions.json import enclosed_json, enclosed_parts
 from gazette.operators import ingest
 from gazette.session import use_json_semantics
 
@@ -54,6 +55,12 @@ CASES = [
     (body('"5"')[:-3], "bad_json", None, None),
     (body('"5"') + " trailing", "bad_json", None, None),
     (body('"5"') + "]x", "bad_json", None, None),
+    (body('"5"') + ",null]x", "bad_json", None, None),
+    (body('"5"') + ",null", "bad_json", None, None),
+    (body('"5"') + ",0]x", "bad_json", None, None),
+    (body('"5"') + ',"\\u006eull"]x', "bad_json", None, None),
+    (body('"5"', '"null"', ',"note":null'), None, 5, "null"),
+    ("null", "missing_field", None, None),
     ("﻿" + body('"5"'), "bad_json", None, None),
     ("", "bad_json", None, None),
     ("  " + body('"5"') + "\n  ", None, 5, "Sol"),
@@ -80,6 +87,13 @@ def test_reason_and_values(parsed, i):
     assert (row.reason, row.temperature, row.description) == (reason, temp, desc)
 
 
+def test_text_is_read_again_only_if_it_has_a_null(spark):
+    texts = spark.createDataFrame([("[1]",), ("1,2]x",), ("[null]",), ("1,null]x",)], "text string")
+    parts = texts.select("text", *enclosed_parts(texts.text))
+    got = {r.text: (r["__alone"], r.one) for r in parts.select("*", enclosed_json(parts["__enclosed"], parts["__alone"]).isNotNull().alias("one")).collect()}
+    assert got == {"[1]": (None, True), "1,2]x": (None, False), "[null]": (True, True), "1,null]x": (False, False)}
+
+
 def test_fetch_failures_and_copies(parsed):
     assert parsed[len(CASES)].reason == "fetch"
     assert parsed[len(CASES) + 1].reason == "fetch"
