@@ -27,7 +27,7 @@ SLICE_CHARS = 32_000_000  # text behind one table
 SEGMENT_BYTES = 48_000_000
 BITS_PER_KEY = 12
 PROBES = 4
-_HELD_KEYS = 2_000_000
+_HELD_KEYS = 1_000_000
 _SALT = 0x9E3779B97F4A7C15
 _COARSE = ~np.uint64(0xFFFF)  # a filter errs more often than 48 bits of a hash
 
@@ -88,14 +88,17 @@ def _send(docs: DataFrame, build: Callable, kinds: dict[int, str], n: int) -> Da
     """Sorted keys and counts of each task, cut to n hash ranges."""
 
     def emit(held: dict[int, list]) -> Iterator[pd.DataFrame]:
-        for kind, parts in held.items():
+        while held:
+            kind, parts = held.popitem()
             keys, counts, marks = summed(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+            parts.clear()  # tasks hold one kind's arrays at a time
             cuts = slices(keys, n)
             rows = [
                 (kind, i, _packed(keys[a:b], kinds[kind]), counts[a:b].astype("<u4").tobytes(), marks[a:b].astype("<u4").tobytes())
                 for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))
                 if b > a
             ]
+            del keys, counts, marks
             yield pd.DataFrame(rows, columns=["kind", "slice", "keys", "counts", "marks"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -108,9 +111,8 @@ def _send(docs: DataFrame, build: Callable, kinds: dict[int, str], n: int) -> Da
                 size += len(keys)
             if size > _HELD_KEYS:
                 yield from emit(held)
-                held, size = {}, 0
+                size = 0
         yield from emit(held)
-        held = {}
         free_worker_memory()
 
     return docs.mapInPandas(run, "kind int, slice int, keys binary, counts binary, marks binary")

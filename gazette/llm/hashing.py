@@ -41,28 +41,62 @@ def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
         span *= 2
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n, base, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
+
+
+_RISING, _FALLING = _powers(_BASE, 1 << 16), _powers(pow(_BASE, -1, 1 << 64), 1 << 16)
+
+
+def running_totals(codes: np.ndarray) -> np.ndarray:
+    """Totals from which ``run_hashes`` takes the hash of any run of at most 2**16 codes."""
+    totals = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _RISING[: len(codes)], out=totals[1:])
+    return totals
+
+
+def run_hashes(totals: np.ndarray, size: int, at: np.ndarray | None = None) -> np.ndarray:
+    """Polynomial hashes of the runs of ``size`` codes that begin at some positions, or at all.
+
+    Differences of totals are exact modulo 2**64, where the odd base has an inverse.
+    """
+    if at is None:
+        return (totals[size:] - totals[:-size]) * _FALLING[: len(totals) - size]
+    return (totals[at + size] - totals[at]) * _FALLING[at]
+
+
+def least_positions(hashes: np.ndarray, window: int) -> np.ndarray:
+    """For every ``window`` consecutive hashes, the position of the least, rightmost on ties.
+
+    Positions are packed below the upper 40 bits of the hashes, so there may be at most 2**24.
+    """
+    low = np.uint64((1 << 24) - 1)
+    n, span = len(hashes), 1
+    least = (hashes & ~low) | (low - np.arange(n, dtype=np.uint64))
+    while span * 2 <= window:
+        least = np.minimum(least[:-span], least[span:])
+        span *= 2
+    if window > span:
+        least = np.minimum(least[: n - window + 1], least[window - span :])
+    return (low - (least & low)).astype(np.int64)
+
+
 def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
     """Positions of the least hash of every ``window`` consecutive ones, rightmost on ties.
 
     A sequence shorter than the window counts as one window. Positions are ascending and
     depend only on the content of their window, so equal stretches pick equal positions.
     """
-    n = len(hashes)
+    n, most = len(hashes), (1 << 24) - 1
     if not n:
         return np.empty(0, np.int64)
-    low = np.uint64((1 << 24) - 1)
-    if n > int(low):  # positions are packed below the hash; overlapping blocks see every window
-        step = int(low) - window
+    if n > most:  # overlapping blocks see every window
+        step = most - window
         parts = [winnow(hashes[i : i + step + window - 1], window) + i for i in range(0, n - window + 1, step)]
         return np.unique(np.concatenate(parts))
-    least = (hashes & ~low) | (low - np.arange(n, dtype=np.uint64))
-    window, span = min(window, n), 1
-    while span * 2 <= window:
-        least = np.minimum(least[:-span], least[span:])
-        span *= 2
-    if window > span:
-        least = np.minimum(least[: n - window + 1], least[window - span :])
-    picked = (low - (least & low)).astype(np.int64)
+    picked = least_positions(hashes, min(window, n))
     return picked[np.flatnonzero(np.diff(picked, prepend=-1))]
 
 

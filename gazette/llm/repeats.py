@@ -21,17 +21,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette.llm.common import free_worker_memory, prepare, texts
 from gazette.llm.frequency import EXACT, MARKED, CountTables
-from gazette.llm.hashing import BYTE_CODES, mix, window_hashes, winnow
+from gazette.llm.hashing import BYTE_CODES, least_positions, mix, run_hashes, running_totals, window_hashes
 from gazette.session import job_dir
 
 LENGTH = 200
 GRAM = 96
+BLOCK = 1 << 15  # windows hashed at once
 SHARD_BYTES = 1_000_000
 SPREAD = 4_000  # stretches of one anchor that a shard takes
 GROUP_CHARS = 2_000_000
@@ -124,45 +124,51 @@ def repeated_starts(data: np.ndarray, valid: np.ndarray) -> np.ndarray:
     return out & valid
 
 
-def stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first and last window start of each stretch of a text."""
-    if len(data) < LENGTH:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    grams = mix(window_hashes(BYTE_CODES[data], GRAM))
-    reach = LENGTH - GRAM
-    at = winnow(grams, reach + 1)
-    # A window starting at i has the grams i to i + reach. An anchor comes into reach at
-    # at - reach; it holds from then, or from when a lower one before it has left.
-    enter = np.maximum(at - reach, 0)
-    leave = np.concatenate([[-1], at[:-1]]) + 1
-    lower = np.concatenate([[True], _rank(grams, at[1:]) < _rank(grams, at[:-1])])
-    first = np.where(lower, enter, leave)
-    last = np.append(first[1:] - 1, len(data) - LENGTH)
-    return grams[at], first, last
+def stretches(data: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, first and last window start, and hash of each stretch of the texts that ``data`` joins.
 
-
-def _rank(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The order in which winnowing prefers positions: by hash, the rightmost on ties."""
-    low = np.uint64((1 << 24) - 1)
-    return (hashes[at] & ~low) | (low - (at.astype(np.uint64) & low))
-
-
-def _read(text: str) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    body = text.encode("utf-8", "surrogatepass")
-    anchor, first, last = stretches(np.frombuffer(body, np.uint8))
-    whole = [xxhash.xxh3_64_intdigest(body[a : b + LENGTH]) for a, b in zip(first.tolist(), last.tolist(), strict=True)]
-    return body, anchor, first, last, mix(np.array(whole, np.uint64) + anchor)
+    Many short texts cost no more than a long one: hashes run over all texts in blocks that
+    fit a core's cache, and windows that cross from one text into the next are left out.
+    """
+    codes, ends = np.frombuffer(data, np.uint8), np.cumsum(sizes)
+    inside, opens = np.ones(len(codes), bool), np.zeros(len(codes), bool)
+    for begin, end in zip((ends - sizes).tolist(), ends.tolist(), strict=True):
+        inside[max(begin, end - LENGTH + 1) : end] = False
+        if end - begin >= LENGTH:
+            opens[begin] = True
+    found, before = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint64))], -1
+    for a in range(0, len(codes) - LENGTH + 1, BLOCK):
+        totals = running_totals(BYTE_CODES[codes[a : a + BLOCK + LENGTH]])  # the next block's first window tells what ends here
+        grams = run_hashes(totals, GRAM)
+        at = least_positions(grams, LENGTH - GRAM + 1)
+        here, new = inside[a : a + len(at)], opens[a : a + len(at)].copy()
+        new[0] |= at[0] + a != before
+        new[1:] |= at[1:] != at[:-1]
+        first = np.flatnonzero((new & here)[:BLOCK])
+        last = np.flatnonzero((np.append(new[1:] | ~here[1:], True) & here)[:BLOCK])
+        found.append((mix(grams[at[first]]), first + a, run_hashes(totals, LENGTH, first), last + a, run_hashes(totals, LENGTH, last)))
+        before = int(at[:BLOCK][-1]) + a
+    anchor, first, head, last, tail = (np.concatenate(x) for x in zip(*found, strict=True))
+    # The first and the last window overlap, so they and their distance tell all of a stretch.
+    return anchor, first, last, mix(mix(head) + tail + (last - first).astype(np.uint64))
+
+
+def _read(texts: pd.Series) -> tuple[bytes, np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The joined bytes of texts, where each begins, and their stretches."""
+    bodies = [t.encode("utf-8", "surrogatepass") for t in texts]
+    sizes, data = np.array([len(b) for b in bodies], np.int64), b"".join(bodies)
+    return data, np.cumsum(sizes) - sizes, stretches(data, sizes)
+
+
+def _texts_of(begin: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which text each stretch belongs to."""
+    return np.searchsorted(begin, first, side="right") - 1
 
 
 def _keys(batch: pd.DataFrame) -> dict:
     """Anchors and stretches to count; a stretch's mark later picks one of its copies."""
-    anchors, wholes, marks = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for text, key in zip(batch["text"], batch["row_key"], strict=True):
-        _, anchor, _, _, whole = _read(text)
-        anchors.append(anchor)
-        wholes.append(whole)
-        marks.append(np.full(len(whole), key & 0xFFFFFFFF))
-    return {_ANCHOR: np.concatenate(anchors), _STRETCH: (np.concatenate(wholes), np.concatenate(marks))}
+    _, begin, (anchor, first, _, whole) = _read(batch["text"])
+    return {_ANCHOR: anchor, _STRETCH: (whole, batch["row_key"].to_numpy()[_texts_of(begin, first)] & 0xFFFFFFFF)}
 
 
 def _sift(rows: DataFrame, tables: CountTables, spread: int) -> DataFrame:
@@ -170,24 +176,25 @@ def _sift(rows: DataFrame, tables: CountTables, spread: int) -> DataFrame:
     count = tables.reader()
 
     def sift(batch: pd.DataFrame) -> pd.DataFrame:
-        read = [_read(t) for t in batch["text"]]
-        anchors, anchor_at = np.unique(np.concatenate([r[1] for r in read]), return_inverse=True)
-        wholes, whole_at = np.unique(np.concatenate([r[4] for r in read]), return_inverse=True)
+        data, begin, (anchor, first, last, whole) = _read(batch["text"])
+        anchors, anchor_at = np.unique(anchor, return_inverse=True)
+        wholes, whole_at = np.unique(whole, return_inverse=True)
         found = count({_ANCHOR: anchors, _STRETCH: wholes})
         of_anchor, of_whole, mark = found[_ANCHOR][anchor_at], found[_STRETCH][0][whole_at], found[_STRETCH][1][whole_at]
-        out, at = [], 0
-        for key, (body, anchor, first, last, _) in zip(batch["row_key"].tolist(), read, strict=True):
-            here = slice(at, at + len(anchor))
-            at += len(anchor)
-            known = of_whole[here] > 1
-            if known.any():
-                out.append((key, first[known], last[known] + LENGTH, None, None, None, None))
-            varied = of_anchor[here] > np.maximum(of_whole[here], 1)
-            chosen = varied & (~known | (mark[here] == key & 0xFFFFFFFF))
-            for i in np.flatnonzero(chosen):
-                parts = -(-int(of_anchor[here][i]) // spread)
-                piece = body[first[i] : last[i] + LENGTH]
-                out.append((key, first[i : i + 1], None, int(anchor[i : i + 1].view(np.int64)[0]), parts, not known[i], piece))
+        text = _texts_of(begin, first)
+        keys, start, stop = batch["row_key"].to_numpy()[text], first - begin[text], last + LENGTH - begin[text]
+        known = of_whole > 1
+        out = []
+        at = np.flatnonzero(known)
+        for those in np.split(at, np.flatnonzero(np.diff(text[at])) + 1) if len(at) else ():
+            out.append((keys[those[0]], start[those], stop[those], None, None, None, None))
+        varied = of_anchor > np.maximum(of_whole, 1)
+        # Of a stretch with copies one is enough, even where its document has it many times.
+        marked = np.flatnonzero(varied & known & (mark == keys & 0xFFFFFFFF))
+        marked = marked[np.unique(whole_at[marked], return_index=True)[1]]
+        for i in np.concatenate([np.flatnonzero(varied & ~known), marked]).tolist():
+            piece = data[first[i] : last[i] + LENGTH]
+            out.append((keys[i], start[i : i + 1], None, int(anchor[i : i + 1].view(np.int64)[0]), -(-int(of_anchor[i]) // spread), not known[i], piece))
         frame = pd.DataFrame(out, columns=[c.split()[0] for c in _FOUND.split(", ")])
         return frame.astype({"anchor": "Int64", "parts": "Int32", "sought": "boolean"})
 
@@ -321,7 +328,11 @@ def kept_digests(docs: DataFrame, spread: int = SPREAD) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text, starts, ends in batch[["doc_id", "text", "starts", "ends"]].itertuples(index=False):
-                data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+                body = text.encode("utf-8", "surrogatepass")
+                if starts is None:
+                    rows.append((doc_id, len(body), 0, 0, hashlib.sha256(body).hexdigest()))
+                    continue
+                data = np.frombuffer(body, np.uint8)
                 gone = removed_bytes(len(data), starts, ends)
                 runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
                 rows.append((doc_id, len(data), int(gone.sum()), runs, hashlib.sha256(data[~gone].tobytes()).hexdigest()))

@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gazette.llm import bpe, decontamination, fingerprints, grammar, language_model, near_duplicates, quality, repeats
+from gazette.llm import bpe, common, decontamination, fingerprints, frequency, grammar, language_model, near_duplicates, quality, repeats
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -117,6 +117,32 @@ def test_repeats_equal_brute_force(docs, rows, spread):
         assert got[doc_id] == (len(body), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest())
 
 
+def test_stretches_do_not_depend_on_other_texts():
+    bodies = [(t or "").encode() for t in made_up_texts()] + [b"x" * 199, b"x" * 200, b"xy" * 40_000]
+    sizes = np.array([len(b) for b in bodies])
+    anchor, first, last, whole = repeats.stretches(b"".join(bodies), sizes)
+    at = 0
+    for body, begin in zip(bodies, np.cumsum(sizes) - sizes, strict=True):
+        alone = repeats.stretches(body, np.array([len(body)]))
+        here = slice(at, at + len(alone[0]))
+        at = here.stop
+        assert [x.tolist() for x in alone] == [anchor[here].tolist(), (first[here] - begin).tolist(), (last[here] - begin).tolist(), whole[here].tolist()]
+        assert int((alone[2] - alone[1] + 1).sum()) == max(0, len(body) - 199)  # every window is in one stretch
+    assert at == len(anchor)
+
+
+def test_copies_of_a_stretch_are_compared_once(spark):
+    draw = random.Random(3)
+    letters = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    unit = letters(700)
+    texts = [unit * 30, *[letters(90) + unit[i : i + 330] + letters(90) for i in range(0, 300, 60)]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "row_key long, text string").repartition(2)
+    common.prepare(spark)
+    tables = frequency.CountTables(rows, lambda: repeats._keys, {0: frequency.EXACT, 1: frequency.MARKED}, least=2)
+    bodies = [bytes(r.body) for r in repeats._sift(rows, tables, repeats.SPREAD).where("body IS NOT NULL AND NOT sought").collect()]
+    assert bodies and len(bodies) == len(set(bodies))
+
+
 def test_cut_texts_stay_valid(docs):
     cut = repeats.without_repeats(docs)
     assert cut.columns == docs.columns and cut.count() == docs.count()
