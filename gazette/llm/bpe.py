@@ -20,17 +20,15 @@ from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from gazette.llm.common import free_worker_memory, map_rows, prepare, texts, worker_cache
-from gazette.llm.pretokens import chunks, special_pattern
+from gazette.llm.pretokens import LATIN, chunks, special_pattern, word_pattern
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_CHUNKS = 800_000
 _NEVER = np.iinfo(np.int64).max
-_LATIN = regex.compile("[\x00-ɏ]*")
 
 DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
@@ -133,7 +131,7 @@ class SpeculativeBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special_pattern = special_pattern(list(self.special))
         self.token = {i: t for t, i in [*self.vocab.items(), *self.special.items()]}
-        self._split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self._split = word_pattern(spec)
         self._library = Tokenizer.from_str(file_text)
         keep = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
         rest = [b for b in range(256) if b not in keep]
@@ -154,7 +152,7 @@ class SpeculativeBpe:
         """The words of a chunk, each as a string of byte symbols."""
         if chunk.isascii() and chunk.isalpha():
             return [chunk.lower()]
-        if _LATIN.fullmatch(chunk):  # already composed; lower case is the same everywhere
+        if LATIN.fullmatch(chunk):
             table = self._symbols
             return ["".join([table[b] for b in w.encode()]) for w in self._split.findall(chunk.lower())]
         text = self._library.normalizer.normalize_str(chunk)

@@ -12,6 +12,7 @@ of the sequence, documents, bytes per symbol; rule pairs; the number of ids of e
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ from tokenizers import Tokenizer
 
 from gazette.llm.bpe import tokenizer_text
 from gazette.llm.common import prepare, texts
-from gazette.llm.pretokens import chunks, special_pattern
+from gazette.llm.pretokens import LATIN, chunks, special_pattern, word_pattern
 from gazette.session import job_dir
 
 END_ID = 1
@@ -34,6 +35,7 @@ SHARD_IDS = 1 << 20
 LEAST_COUNT = 32
 MOST_RULES = 12_000
 CACHED_CHUNKS = 800_000
+SHORT = 64  # ids of a symbol that a reader lists in advance
 
 _MAGIC = b"TGR1"
 SHARDS = "part int, shard int, n_ids long, payload binary"
@@ -49,10 +51,11 @@ def compress(ids: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
     while len(seq) > 1 and len(rules) < MOST_RULES:
         pairs = (seq[:-1] << 32) | seq[1:]
         # Rare pairs are sifted out by counts of their hashes, which are never below the true ones.
-        slot = ((pairs * np.int64(0x2545F4914F6CDD1D)) >> np.int64(44)) & np.int64((1 << 20) - 1)
-        often = np.flatnonzero(np.bincount(slot, minlength=1 << 20)[slot] >= LEAST_COUNT)
+        slot = ((pairs * np.int64(0x2545F4914F6CDD1D)) >> np.int64(47)) & np.int64((1 << 17) - 1)
+        least = max(LEAST_COUNT, (bar or 0) // 4)
+        often = np.flatnonzero(np.bincount(slot, minlength=1 << 17)[slot] >= least)
         kinds, counts = np.unique(pairs[often], return_counts=True)
-        bar = max(LEAST_COUNT, (bar or int(counts.max(initial=0))) // 4)  # the most frequent come first
+        bar = least if bar else max(LEAST_COUNT, int(counts.max(initial=0)) // 4)  # the most frequent come first
         order = np.argsort(-counts, kind="stable")
         order = order[counts[order] >= bar][: MOST_RULES - len(rules)]
         side: dict[int, int] = {}
@@ -67,9 +70,12 @@ def compress(ids: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
                 break
             continue
         table = np.sort(np.array(chosen, np.int64))
-        found = np.minimum(np.searchsorted(table, pairs[often]), len(table) - 1)
-        hit = table[found] == pairs[often]
-        at = often[hit]
+        lefts, rights = np.zeros((2, first + len(rules)), bool)
+        lefts[table >> 32], rights[table & 0xFFFFFFFF] = True, True
+        at = often[lefts[seq[often]] & rights[seq[often + 1]]]
+        found = np.minimum(np.searchsorted(table, pairs[at]), len(table) - 1)
+        hit = table[found] == pairs[at]
+        at = at[hit]
         seq[at] = first + len(rules) + found[hit]
         seq = np.delete(seq, at + 1)
         rules += table.tolist()
@@ -113,15 +119,24 @@ class Shard:
         self.counts, self.doc_ids = take("<u4", n_docs).astype(np.int64), take("<i8", n_docs)
         self._left = np.concatenate([np.arange(first), rules[:, 0]]).astype(np.int64)
         self._right = np.concatenate([np.full(first, -1), rules[:, 1]]).astype(np.int64)
-        self._first = first
+        # The ids of every symbol that stands for few, one after another.
+        short: dict[int, list[int]] = {}
+        for i in np.flatnonzero(self._lengths[first:] <= SHORT).tolist():
+            a, b = rules[i].tolist()
+            short[first + i] = short.get(a, [a]) + short.get(b, [b])
+        self._ids = np.concatenate([np.arange(first), np.array([i for ids in short.values() for i in ids], np.int64)])
+        listed = np.where(self._lengths <= SHORT, self._lengths, 0)
+        self._begin = np.cumsum(listed) - listed
         self._ends = np.cumsum(self._lengths[self._seq])
         self.starts = np.cumsum(self.counts) - self.counts
 
     def _expand(self, symbols: np.ndarray) -> np.ndarray:
-        while (symbols >= self._first).any():
-            parts = np.stack([self._left[symbols], self._right[symbols]], 1).ravel()
+        while (long := self._lengths[symbols] > SHORT).any():
+            parts = np.stack([np.where(long, self._left[symbols], symbols), np.where(long, self._right[symbols], -1)], 1).ravel()
             symbols = parts[parts >= 0]
-        return symbols
+        size = self._lengths[symbols]
+        before = np.cumsum(size) - size
+        return self._ids[np.repeat(self._begin[symbols] - before, size) + np.arange(size.sum())]
 
     def document(self, i: int) -> np.ndarray:
         """Ids of the i-th document, expanding only the symbols that cover it."""
@@ -138,7 +153,7 @@ class Shard:
 
 
 class _Encoder:
-    """The tokenizers library, asked once for each distinct stretch between white space."""
+    """The tokenizers library, asked once for each distinct word."""
 
     def __init__(self, file_text: str):
         self._library = Tokenizer.from_str(file_text)
@@ -147,8 +162,14 @@ class _Encoder:
         special = {t.content: i for i, t in self._library.get_added_tokens_decoder().items()}
         self._special = {c: np.uint32(i).tobytes() for c, i in special.items()}
         self._pattern = special_pattern(list(special))
+        spec = json.loads(file_text)
+        self._split = word_pattern(spec)
         self._known = dict(self._special)
+        self._words: dict[str, bytes] = {}
         self.size = max(self._library.get_vocab(with_added_tokens=True).values()) + 1
+        suffix = spec["model"].get("end_of_word_suffix")
+        self._final = np.zeros(self.size, bool)
+        self._final[[i for t, i in spec["model"]["vocab"].items() if suffix and t.endswith(suffix)]] = True
 
     def encode(self, batch: list[str]) -> list[np.ndarray]:
         split = [chunks(t, self._pattern) for t in batch]
@@ -157,10 +178,43 @@ class _Encoder:
         if len(self._known) + len(new) > CACHED_CHUNKS:
             self._known = dict(self._special)
             new = [c for c in wanted if c not in self._known]
-        for chunk, got in zip(new, self._library.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self._known[chunk] = np.array(got.ids, "<u4").tobytes()
+        self._learn(new)
         return [np.frombuffer(b"".join(map(self._known.__getitem__, parts)), "<u4") for parts in split]
 
+    def _learn(self, new: list[str]) -> None:
+        """Encode unseen chunks and remember their ids."""
+        simple = [c for c in new if c.isalpha() and c.isascii()]
+        lower = [c.lower() for c in simple]
+        others = [c for c in new if not (c.isalpha() and c.isascii())]
+        find = self._split.findall
+        split = [find(c.lower()) if c.isascii() or LATIN.fullmatch(c) else [c] for c in others]
+        wanted = set(lower).union(*split)
+        if self._pattern.search("\n".join(wanted)):  # lower case must not make a special token of what was none
+            simple, lower, others, split, wanted = new, new, [], [], set(new)
+        if len(self._words) > CACHED_CHUNKS:
+            self._words.clear()
+        self._words.update(self._encode_words([w for w in wanted if w not in self._words]))
+        ids = self._words.__getitem__
+        self._known.update(zip(simple, map(ids, lower), strict=True))
+        self._known.update((c, b"".join(map(ids, parts))) for c, parts in zip(others, split, strict=True))
+
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words without special tokens.
+
+        Words of letters are encoded as one text, which is cheaper, and told apart by the
+        tokens that only end a word. Should their number not fit, each is encoded by itself.
+        """
+        joined = [w for w in words if w.isalpha()] if self._final.any() else []
+        ids = np.array(self._library.encode_batch_fast(["\n".join(joined)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (np.flatnonzero(self._final[ids]) + 1) * 4
+        if len(ends) != len(joined):
+            joined, ends = [], ends[:0]
+        data, stops = ids.tobytes(), ends.tolist()
+        found = {w: data[a:b] for w, a, b in zip(joined, [0, *stops], stops, strict=False)}
+        rest = [w for w in words if w not in found]
+        found.update((w, np.array(got.ids, "<u4").tobytes()) for w, got in zip(rest, self._library.encode_batch_fast(rest, add_special_tokens=False), strict=True))
+        return found
+
 
 _LOADED: dict[str, _Encoder] = {}
 

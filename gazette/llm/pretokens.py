@@ -9,10 +9,20 @@ from __future__ import annotations
 
 import re
 
+import regex
+
 # Unicode White_Space. str.split() also splits at the four separators U+001C to U+001F.
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
+#: Texts that are composed already and have the same lower case everywhere.
+LATIN = regex.compile("[\x00-ɏ]*")
+
+
+def word_pattern(spec: dict) -> regex.Pattern:
+    """What a tokenizer file takes as words of a text in lower case."""
+    return regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+
 
 def chunks(text: str, special: re.Pattern) -> list[str]:
     """The text's chunks in order; special tokens stand as chunks of their own."""

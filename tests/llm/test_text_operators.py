@@ -95,6 +95,19 @@ def test_grammar_files_hold_all_ids_in_order(spark, docs, rows, library, scratch
         start += len(ids)
 
 
+def test_words_are_encoded_once(library, monkeypatch):
+    draw = random.Random(4)
+    pieces = ["The", "the", "ing", "'S", "don't", "é", "É", "İ", "ΑΣ", "日", "\x1c", " ", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>", "7", "!!", "́", "🙂"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 12))) for _ in range(3000)]
+    encoder = grammar._Encoder(bpe.tokenizer_text())
+    for mine, theirs in zip(encoder.encode(texts), library.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert mine.tolist() == theirs.ids
+    asked = []
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: asked.extend(words) or dict.fromkeys(words, b""))
+    encoder.encode(["Gazette gazette, (GAZETTE) gazette!"])
+    assert asked.count("gazette") == 1 and not any("gazette" in w.lower() for w in asked if w != "gazette")
+
+
 def test_grammar_gives_single_documents():
     draw = np.random.default_rng(2)
     ids = [draw.integers(0, 6, n) for n in (1, 500, 1, 9000, 40, 0, 7)]
