@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from gazette.llm.common import free_worker_memory, map_rows, prepare, texts, worker_cache
-from gazette.llm.pretokens import LATIN, chunks, special_pattern, word_pattern
+from gazette.llm.pretokens import BYTE_SYMBOLS, LATIN, chunks, special_pattern, word_pattern
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_CHUNKS = 800_000
@@ -133,9 +133,7 @@ class SpeculativeBpe:
         self.token = {i: t for t, i in [*self.vocab.items(), *self.special.items()]}
         self._split = word_pattern(spec)
         self._library = Tokenizer.from_str(file_text)
-        keep = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
-        rest = [b for b in range(256) if b not in keep]
-        self._symbols = {b: chr(b) for b in keep} | {b: chr(256 + i) for i, b in enumerate(rest)}
+        self._symbols = [chr(c) for c in BYTE_SYMBOLS]
         ok = self._rules.proposable
         self._inner = {t: i for t, i in self.vocab.items() if ok[i]}
         self._longest = max(map(len, self.vocab))

@@ -23,10 +23,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from gazette.llm.bpe import tokenizer_text
 from gazette.llm.common import prepare, texts
-from gazette.llm.pretokens import LATIN, chunks, special_pattern, word_pattern
+from gazette.llm.pretokens import BYTE_SYMBOLS, LATIN, pieces, special_pattern, word_pattern
 from gazette.session import job_dir
 
 END_ID = 1
@@ -34,7 +35,8 @@ NO_ID = -(1 << 63)  # stands in the files for a missing document id
 SHARD_IDS = 1 << 20
 LEAST_COUNT = 32
 MOST_RULES = 12_000
-CACHED_CHUNKS = 800_000
+CACHED_PIECES = 800_000
+CHARS_TOGETHER = 4 << 20
 SHORT = 64  # ids of a symbol that a reader lists in advance
 
 _MAGIC = b"TGR1"
@@ -47,14 +49,14 @@ def compress(ids: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
     Each round takes the most frequent pairs in which no symbol is the left part of one and
     the right part of another. Their occurrences cannot overlap, so all are replaced at once.
     """
-    seq, rules, bar = ids.astype(np.int64), [], None
+    seq, rules, bar = ids.astype(np.uint32), [], None
     while len(seq) > 1 and len(rules) < MOST_RULES:
-        pairs = (seq[:-1] << 32) | seq[1:]
         # Rare pairs are sifted out by counts of their hashes, which are never below the true ones.
-        slot = ((pairs * np.int64(0x2545F4914F6CDD1D)) >> np.int64(47)) & np.int64((1 << 17) - 1)
+        slot = ((seq[:-1] * np.uint32(0x9E3779B1) + seq[1:]) * np.uint32(0x85EBCA6B) >> np.uint32(15)).astype(np.int64)
         least = max(LEAST_COUNT, (bar or 0) // 4)
         often = np.flatnonzero(np.bincount(slot, minlength=1 << 17)[slot] >= least)
-        kinds, counts = np.unique(pairs[often], return_counts=True)
+        pairs = (seq[often].astype(np.int64) << 32) | seq[often + 1]
+        kinds, counts = np.unique(pairs, return_counts=True)
         bar = least if bar else max(LEAST_COUNT, int(counts.max(initial=0)) // 4)  # the most frequent come first
         order = np.argsort(-counts, kind="stable")
         order = order[counts[order] >= bar][: MOST_RULES - len(rules)]
@@ -72,10 +74,10 @@ def compress(ids: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
         table = np.sort(np.array(chosen, np.int64))
         lefts, rights = np.zeros((2, first + len(rules)), bool)
         lefts[table >> 32], rights[table & 0xFFFFFFFF] = True, True
-        at = often[lefts[seq[often]] & rights[seq[often + 1]]]
-        found = np.minimum(np.searchsorted(table, pairs[at]), len(table) - 1)
-        hit = table[found] == pairs[at]
-        at = at[hit]
+        likely = np.flatnonzero(lefts[seq[often]] & rights[seq[often + 1]])
+        found = np.minimum(np.searchsorted(table, pairs[likely]), len(table) - 1)
+        hit = table[found] == pairs[likely]
+        at = often[likely[hit]]
         seq[at] = first + len(rules) + found[hit]
         seq = np.delete(seq, at + 1)
         rules += table.tolist()
@@ -160,60 +162,72 @@ class _Encoder:
         self._library.no_truncation()
         self._library.no_padding()
         special = {t.content: i for i, t in self._library.get_added_tokens_decoder().items()}
-        self._special = {c: np.uint32(i).tobytes() for c, i in special.items()}
+        self._special = special
         self._pattern = special_pattern(list(special))
         spec = json.loads(file_text)
         self._split = word_pattern(spec)
-        self._known = dict(self._special)
-        self._words: dict[str, bytes] = {}
+        self._forget()
         self.size = max(self._library.get_vocab(with_added_tokens=True).values()) + 1
         suffix = spec["model"].get("end_of_word_suffix")
         self._final = np.zeros(self.size, bool)
         self._final[[i for t, i in spec["model"]["vocab"].items() if suffix and t.endswith(suffix)]] = True
+        # The merge rules alone, for words that are normalized and split already.
+        self._merges = Tokenizer(self._library.model)
+        self._merges.pre_tokenizer = CharDelimiterSplit("\n")
+        self._symbols = BYTE_SYMBOLS.copy()
+        self._symbols[ord("\n")] = ord("\n")
+
+    def _forget(self) -> None:
+        """Know the special tokens only. Every known piece has a number, by which its ids are found."""
+        self._known = {c: n for n, c in enumerate(self._special)}
+        self._ids = np.array(list(self._special.values()), "<u4")
+        self._ends = np.arange(len(self._special) + 1)
 
     def encode(self, batch: list[str]) -> list[np.ndarray]:
-        split = [chunks(t, self._pattern) for t in batch]
-        wanted = set().union(*split)
+        found, stops = pieces(batch, self._pattern, self._split)
+        wanted = found.dictionary.to_pylist()
         new = [c for c in wanted if c not in self._known]
-        if len(self._known) + len(new) > CACHED_CHUNKS:
-            self._known = dict(self._special)
+        if len(self._known) + len(new) > CACHED_PIECES:
+            self._forget()
             new = [c for c in wanted if c not in self._known]
         self._learn(new)
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, parts)), "<u4") for parts in split]
+        number = np.fromiter(map(self._known.__getitem__, wanted), np.int64, len(wanted))[found.indices.to_numpy()]
+        begin, end = self._ends[number], self._ends[number + 1]
+        after = np.concatenate([[0], np.cumsum(end - begin)])
+        ids = self._ids[np.repeat(begin - after[:-1], end - begin) + np.arange(after[-1])]
+        return np.split(ids, after[stops[:-1]])
 
     def _learn(self, new: list[str]) -> None:
-        """Encode unseen chunks and remember their ids."""
-        simple = [c for c in new if c.isalpha() and c.isascii()]
-        lower = [c.lower() for c in simple]
-        others = [c for c in new if not (c.isalpha() and c.isascii())]
-        find = self._split.findall
-        split = [find(c.lower()) if c.isascii() or LATIN.fullmatch(c) else [c] for c in others]
-        wanted = set(lower).union(*split)
-        if self._pattern.search("\n".join(wanted)):  # lower case must not make a special token of what was none
-            simple, lower, others, split, wanted = new, new, [], [], set(new)
-        if len(self._words) > CACHED_CHUNKS:
-            self._words.clear()
-        self._words.update(self._encode_words([w for w in wanted if w not in self._words]))
-        ids = self._words.__getitem__
-        self._known.update(zip(simple, map(ids, lower), strict=True))
-        self._known.update((c, b"".join(map(ids, parts))) for c, parts in zip(others, split, strict=True))
+        """Encode unseen pieces, each distinct word once, and remember their ids."""
+        latin = new if LATIN.fullmatch("".join(new)) else [c for c in new if LATIN.fullmatch(c)]
+        split = [[w] if w.isalpha() else self._split.findall(w) for w in map(str.lower, latin)]
+        ids = self._encode_words(list(set().union(*split)))
+        each = [ids[words[0]] if len(words) == 1 else b"".join([ids[w] for w in words]) for words in split]
+        if len(latin) < len(new):  # the library normalizes the others
+            others = [c for c in new if not LATIN.fullmatch(c)]
+            each += self._each(self._library, others)
+            new = latin + others
+        self._known.update(zip(new, range(len(self._known), len(self._known) + len(new)), strict=True))
+        self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(each), "<u4")])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(i) // 4 for i in each], dtype=np.int64)])
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of words without special tokens.
+        """Ids of words in lower case.
 
-        Words of letters are encoded as one text, which is cheaper, and told apart by the
-        tokens that only end a word. Should their number not fit, each is encoded by itself.
+        They are encoded as one text, which is cheaper, and told apart by the tokens that only
+        end a word. Should their number not fit, each is encoded by itself.
         """
-        joined = [w for w in words if w.isalpha()] if self._final.any() else []
-        ids = np.array(self._library.encode_batch_fast(["\n".join(joined)], add_special_tokens=False)[0].ids, "<u4")
-        ends = (np.flatnonzero(self._final[ids]) + 1) * 4
-        if len(ends) != len(joined):
-            joined, ends = [], ends[:0]
-        data, stops = ids.tobytes(), ends.tolist()
-        found = {w: data[a:b] for w, a, b in zip(joined, [0, *stops], stops, strict=False)}
-        rest = [w for w in words if w not in found]
-        found.update((w, np.array(got.ids, "<u4").tobytes()) for w, got in zip(rest, self._library.encode_batch_fast(rest, add_special_tokens=False), strict=True))
-        return found
+        symbols = self._symbols[np.frombuffer("\n".join(words).encode(), np.uint8)].tobytes().decode("utf-32-le")
+        ids = np.array(self._merges.encode_batch_fast([symbols], add_special_tokens=False)[0].ids, "<u4")
+        stops = ((np.flatnonzero(self._final[ids]) + 1) * 4).tolist()
+        if len(stops) != len(words):
+            return dict(zip(words, self._each(self._merges, symbols.split("\n")), strict=True))
+        data = ids.tobytes()
+        return {w: data[a:b] for w, a, b in zip(words, [0, *stops], stops, strict=False)}
+
+    @staticmethod
+    def _each(encoder: Tokenizer, parts: list[str]) -> list[bytes]:
+        return [np.array(got.ids, "<u4").tobytes() for got in encoder.encode_batch_fast(parts, add_special_tokens=False)]
 
 
 _LOADED: dict[str, _Encoder] = {}
@@ -227,6 +241,20 @@ def _load(file_text: str) -> _Encoder:
     return _LOADED[file_text]
 
 
+def _together(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[int], list[str]]]:
+    """Ids and texts of several batches at a time, so that pieces they share are looked up once."""
+    doc_ids, bodies, size = [], [], 0
+    for batch in batches:
+        doc_ids += batch["doc_id"].tolist()
+        bodies += batch["text"].tolist()
+        size += batch["text"].str.len().sum()
+        if size >= CHARS_TOGETHER:
+            yield doc_ids, bodies
+            doc_ids, bodies, size = [], [], 0
+    if bodies:
+        yield doc_ids, bodies
+
+
 def write_grammars(docs: DataFrame, path: str, file_text: str, end_id: int = END_ID) -> None:
     """Encode documents and write them to ``path`` as grammar shards in ascending doc_id.
 
@@ -253,8 +281,8 @@ def write_grammars(docs: DataFrame, path: str, file_text: str, end_id: int = END
             payload = pack(np.array(keys, np.int64), counts, np.concatenate(held), encoder.size)
             return pd.DataFrame({"part": [part], "shard": [shard], "n_ids": [size], "payload": [payload]})
 
-        for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist()), strict=True):
+        for doc_ids, bodies in _together(batches):
+            for doc_id, ids in zip(doc_ids, encoder.encode(bodies), strict=True):
                 keys.append(doc_id)
                 held.append(np.append(ids, np.uint32(end_id)))
                 size += len(held[-1])

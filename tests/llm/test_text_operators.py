@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gazette.llm import bpe, common, decontamination, fingerprints, frequency, grammar, language_model, near_duplicates, quality, repeats
+from gazette.llm import bpe, common, decontamination, fingerprints, frequency, grammar, language_model, near_duplicates, pretokens, quality, repeats
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -108,6 +108,18 @@ def test_words_are_encoded_once(library, monkeypatch):
     assert asked.count("gazette") == 1 and not any("gazette" in w.lower() for w in asked if w != "gazette")
 
 
+def test_pieces_of_plain_texts_are_shared_words(library):
+    encoder = grammar._Encoder(bpe.tokenizer_text())
+    found, ends = pretokens.pieces(["Gazette (gazette)", "", "GAZETTE,gazette 42"], encoder._pattern, encoder._split)
+    assert found.to_pylist() == ["gazette", "(", "gazette", ")", "gazette", ",", "gazette", "4", "2"] and ends.tolist() == [4, 4, 9]
+    draw = random.Random(6)
+    plain = ["The", "ing", "H", "=", "'S", "'", "'re", "é", "É", "«", "!", "<|", "ENDOFTEXT", "|>", "7", "\x00", "\x85", "\u3000", " ", "\n"]
+    for more in ([], ["İ"], ["\u0331", "\u0338", "’", "ΑΣ", "日"]):
+        texts = ["".join(draw.choices(plain + more, k=draw.randint(0, 12))) for _ in range(3000)]
+        for text, mine, theirs in zip(texts, encoder.encode(texts), library.encode_batch(texts, add_special_tokens=False), strict=True):
+            assert mine.tolist() == theirs.ids, text
+
+
 def test_grammar_gives_single_documents():
     draw = np.random.default_rng(2)
     ids = [draw.integers(0, 6, n) for n in (1, 500, 1, 9000, 40, 0, 7)]
