@@ -40,6 +40,7 @@ def upsert(
     id_col: str = "id",
     new_id_order: list[str] | None = None,
     start: int | None = None,
+    mark: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Upsert one winning row per key into ``current``; return (next state, changes).
 
@@ -47,7 +48,8 @@ def upsert(
     (a NULL value overwrites) and keeps its id; repeated stored keys are all updated.
     A batch key with no stored row becomes a new row whose id is larger than every
     stored id, in ``new_id_order``. Identical values still count as an UPDATE.
-    ``changes`` has op, the keys, forecast_id and the new values.
+    ``changes`` has op, the keys, forecast_id and the new values. With ``mark``, the next state
+    has a column of that name with each row's op, NULL where nothing was written.
     """
     start = next_id(current, id_col) if start is None else start
     b = batch.select(*keys, *[F.col(v).alias(f"__new_{v}") for v in values], F.lit(True).alias("__hit"))
@@ -57,7 +59,8 @@ def upsert(
         F.when(hit, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) if c in values else F.col(c)
         for c in current.columns
     ]
-    kept = joined.select(*state_cols)
+    op_of = lambda op: [op.alias(mark)] if mark else []
+    kept = joined.select(*state_cols, *op_of(F.when(hit, F.lit("UPDATE"))))
     updates = joined.where(hit).select(
         F.lit("UPDATE").alias("op"),
         *keys,
@@ -67,7 +70,8 @@ def upsert(
     stored_keys = current.where(F.col(keys[0]).isNotNull()).select(*keys)
     fresh = batch.join(stored_keys, keys, "left_anti")
     fresh = number_rows(fresh, new_id_order or keys, name=id_col, start=start)
-    inserted = fresh.select(*[F.col(c) if c in fresh.columns else F.lit(None).cast(current.schema[c].dataType).alias(c) for c in current.columns])
+    given = [F.col(c) if c in fresh.columns else F.lit(None).cast(current.schema[c].dataType).alias(c) for c in current.columns]
+    inserted = fresh.select(*given, *op_of(F.lit("INSERT")))
     inserts = fresh.select(
         F.lit("INSERT").alias("op"), *keys, F.col(id_col).alias("forecast_id"), *[F.col(v).alias(f"new_{v}") for v in values]
     )

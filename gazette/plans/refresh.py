@@ -164,21 +164,22 @@ def stage_refresh(
     replace_runs(ingest.with_zone_check(ingest.parse_responses(landed), zones), store.checked, "forecast_date", dates)
     checked = read_runs(spark, store.checked, CHECKED_SCHEMA, "forecast_date").where(on_dates)
     replace_runs(ingest.reject_log(checked), store.quarantine, "forecast_date", dates)
-    batch = ch.winners(ingest.accepted(checked), KEYS, VALUES)
+    # Written first, as an upsert reads its batch twice.
+    batch = write_table(ch.winners(ingest.accepted(checked), KEYS, VALUES), f"{store.root}/winners/{uuid.uuid4().hex}")
 
     state = read_state(spark, store)
     start = ch.next_id(state)
-    next_rows, changed = ch.upsert(state.where(on_dates), batch, KEYS, VALUES, new_id_order=NEW_ID_ORDER, start=start)
-    write_table(next_rows, staged_path)
-    events = changed.select(
+    next_rows, _ = ch.upsert(state.where(on_dates), batch, KEYS, VALUES, new_id_order=NEW_ID_ORDER, start=start, mark="op")
+    # The staged rows tell what changed, so the upsert runs once.
+    events = write_table(next_rows, staged_path).where(F.col("op").isNotNull()).select(
         "op",
         F.lit("forecasts").alias("table_name"),
         "zone_id",
-        "forecast_id",
+        F.col("id").alias("forecast_id"),
         "forecast_date",
         F.lit(now).cast("timestamp").alias("recorded_at"),
-        "new_description",
-        "new_temperature",
+        F.col("description").alias("new_description"),
+        F.col("temperature").alias("new_temperature"),
         F.col("forecast_date").alias("run_date"),
     )
     replace_runs(events, store.events, "run_date", dates)

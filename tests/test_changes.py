@@ -53,6 +53,15 @@ def test_upsert_updates_all_matches_and_inserts_above_stored_ids(spark):
     assert ops == [("INSERT", 3, None), ("INSERT", 4, None), ("UPDATE", 1, 10), ("UPDATE", 2, 11), ("UPDATE", 2, 12)]
 
 
+def test_next_state_tells_the_changes(spark):
+    keys, values = ["zone_id", "forecast_date"], ["description", "temperature"]
+    state, changes = ch.upsert(stored(spark), batch(spark), keys, values, mark="written")
+    marked = state.where("written IS NOT NULL").select("written", *keys, "id", *values)
+    assert rows_of(marked.collect()) == rows_of(changes.collect()) != []
+    plain, _ = ch.upsert(stored(spark), batch(spark), keys, values)
+    assert rows_of(state.drop("written").collect()) == rows_of(plain.collect())
+
+
 def test_upsert_twice_changes_nothing_and_inserts_nothing(spark):
     keys, values = ["zone_id", "forecast_date"], ["description", "temperature"]
     once, _ = ch.upsert(stored(spark), batch(spark), keys, values)
